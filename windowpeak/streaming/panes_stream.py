@@ -1,0 +1,157 @@
+"""Count panes on the replay stream: a per-key peak for every fixed number of
+accepted rows in a window, the remainder emitted when the window closes.
+
+Spark has no count trigger for aggregations, so this is a custom stateful
+operator: ``applyInPandasWithState`` grouped by (window start, key), with an
+event-time timeout at the window's end. Per group the state holds the next
+pane number, the rows of the open pane and its peak so far; each micro-batch
+extends the open pane with its rows in arrival order (batch, then seq), emits
+every pane that reaches the count, and keeps the rest. When the watermark
+passes the window's end the timeout emits the last, partial pane.
+
+Rows reach this operator already judged against their batch's watermark
+(see ``windowpeak.streaming.replay``). Spark's watermark is declared on
+``wm_time``: the event time when it is newer than the row's batch watermark,
+else null. Its running maximum is the same as that of the event time, but
+Spark's own late filter, which trails by one micro-batch, never sees an
+accepted row at or below its watermark and so cannot drop rows of windows that
+are still open.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from windowpeak.functions.times import epoch_ms
+from windowpeak.streaming.replay import Replay, judged_rows
+
+PANE_OUTPUT = (
+    "window_start_ms long, key string, pane int, pane_rows int, max_value int, original_ms long"
+)
+PANE_STATE = "next_pane int, open_rows int, best_value int, best_ms long"
+
+
+def _pane_peaks(values: np.ndarray, times: np.ndarray, panes: np.ndarray) -> pd.DataFrame:
+    """Rows per pane and the pane's peak (largest value, latest time on ties)."""
+    frame = pd.DataFrame({"pane": panes, "value": values, "t": times})
+    counts = frame.groupby("pane", sort=True).size()
+    known = frame.dropna(subset=["value"]).sort_values(["pane", "value", "t"])
+    best = known.groupby("pane").tail(1).set_index("pane")
+    out = pd.DataFrame({"rows": counts})
+    out["value"] = best["value"].reindex(out.index)
+    out["t"] = best["t"].reindex(out.index)
+    return out
+
+
+def pane_function(size_ms: int, pane_size: int):
+    def step(key, batches, state):
+        window_start, group_key = key
+        if state.hasTimedOut:
+            if state.exists:
+                next_pane, open_rows, best_value, best_ms = state.get
+                if open_rows > 0:
+                    yield _emit(window_start, group_key, [(next_pane, open_rows, best_value, best_ms)])
+                state.remove()
+            return
+        frame = pd.concat(list(batches), ignore_index=True)
+        frame = frame[~frame["marker"].astype(bool)]
+        if frame.empty:
+            return
+        frame = frame.sort_values(["batch_id", "seq"], kind="mergesort")
+        next_pane, open_rows, best_value, best_ms = state.get if state.exists else (0, 0, None, None)
+        positions = open_rows + np.arange(len(frame))
+        panes = next_pane + positions // pane_size
+        stats = _pane_peaks(
+            frame["value"].to_numpy(dtype="float64", na_value=np.nan),
+            frame["t_ms"].to_numpy(dtype="int64"),
+            panes,
+        )
+        first = int(stats.index[0])
+        if open_rows > 0 and best_value is not None:
+            v, t = stats.at[first, "value"], stats.at[first, "t"]
+            if pd.isna(v) or best_value > v or (best_value == v and best_ms > t):
+                stats.at[first, "value"], stats.at[first, "t"] = best_value, best_ms
+        stats.loc[first, "rows"] += open_rows
+        full = stats[stats["rows"] == pane_size]
+        if len(full):
+            yield _emit(
+                window_start,
+                group_key,
+                [(int(p), int(r.rows), r.value, r.t) for p, r in full.iterrows()],
+            )
+        last = int(stats.index[-1])
+        if stats.at[last, "rows"] < pane_size:
+            v, t = stats.at[last, "value"], stats.at[last, "t"]
+            state.update(
+                (
+                    last,
+                    int(stats.at[last, "rows"]),
+                    None if pd.isna(v) else int(v),
+                    None if pd.isna(t) or pd.isna(v) else int(t),
+                )
+            )
+        else:
+            state.update((last + 1, 0, None, None))
+        state.setTimeoutTimestamp(int(window_start) + size_ms - 1)
+
+    return step
+
+
+def _emit(window_start, key, panes) -> pd.DataFrame:
+    return pd.DataFrame(
+        {
+            "window_start_ms": [int(window_start)] * len(panes),
+            "key": [key] * len(panes),
+            "pane": [int(p[0]) for p in panes],
+            "pane_rows": [int(p[1]) for p in panes],
+            "max_value": pd.array(
+                [None if p[2] is None or pd.isna(p[2]) else int(p[2]) for p in panes], dtype="Int32"
+            ),
+            "original_ms": pd.array(
+                [None if p[2] is None or pd.isna(p[2]) else int(p[3]) for p in panes], dtype="Int64"
+            ),
+        }
+    )
+
+
+def pane_stream(spark: SparkSession, replay: Replay, pane_size: int = 10) -> DataFrame:
+    """Streaming count panes over the replay's accepted rows."""
+    newer = F.col("watermark_ms").isNull() | (epoch_ms(F.col("event_time")) > F.col("watermark_ms"))
+    accepted = (
+        judged_rows(spark, replay)
+        .where(~F.col("late"))
+        .withColumn("wm_time", F.when(newer, F.col("event_time")))
+        .withWatermark("wm_time", "0 seconds")
+        .select(
+            "window_start_ms",
+            "key",
+            "seq",
+            "batch_id",
+            "value",
+            epoch_ms(F.col("event_time")).alias("t_ms"),
+            "marker",
+            "wm_time",
+        )
+    )
+    return (
+        accepted.groupBy("window_start_ms", "key")
+        .applyInPandasWithState(
+            pane_function(replay.size_ms, pane_size),
+            PANE_OUTPUT,
+            PANE_STATE,
+            "append",
+            GroupStateTimeout.EventTimeTimeout,
+        )
+        .select(
+            F.timestamp_millis("window_start_ms").alias("window_start"),
+            "key",
+            "pane",
+            "pane_rows",
+            "max_value",
+            F.timestamp_millis("original_ms").alias("original_time"),
+        )
+    )

@@ -14,6 +14,7 @@ from windowpeak.sources.files import read_peaks_table, upsert_peaks, write_peaks
 from windowpeak.sources.landing import land_batches
 from windowpeak.sources.topics import read_topic_stream
 from windowpeak.streaming import replay as R
+from windowpeak.streaming.panes_stream import pane_stream
 from windowpeak.streaming.topic_job import run_topic_job
 from windowpeak.workspace import new_folder
 
@@ -127,3 +128,12 @@ def read_time_peak_stream_query(spark, tables_dir, topic: str = DEFAULT_TOPIC) -
         stamp=F.current_timestamp(),
         lateness="0 seconds",
     )
+
+
+def count_panes_stream_query(spark, tables_dir, batches_per_trigger: int = 100) -> DataFrame:
+    """Count panes on the replay stream: a per-key peak for every 10 accepted
+    rows in a 20 s window, the rest emitted when the window closes."""
+    archive, replay = _replay(spark, tables_dir, "replay_panes", batches_per_trigger)
+    R.land(archive, replay)
+    R.run(spark, replay, {"panes": pane_stream})
+    return R.read_output(spark, replay, "panes")

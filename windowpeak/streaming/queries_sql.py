@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from windowpeak.plans.queries_sql import (
     _ACCEPTED_ROWS,
+    _REPLAY_MARKS,
     KEYED_ARGMAX_SQL,
     LATE_RECORDS_DROPPED_SQL,
     REPLAY_PEAKS_SQL,
@@ -22,3 +23,20 @@ LATE_REPAIR_MERGE_SQL = KEYED_ARGMAX_SQL
 CHAINED_PEAK_STREAM_SQL = _peaks_sql(_ACCEPTED_ROWS, 60_000)
 
 TOPIC_SOURCE_SQL = "SELECT * FROM topic_records WHERE topic = 'peak-input'"
+
+# Panes of 10 accepted rows per window and key, in arrival order.
+COUNT_PANES_STREAM_SQL = f"""
+WITH {_REPLAY_MARKS},
+  a AS (SELECT * FROM j WHERE wm IS NULL OR ws + 20000 > wm),
+  o AS (SELECT *, row_number() OVER (PARTITION BY ws, key ORDER BY batch_id, seq) - 1 AS pos FROM a),
+  p AS (
+    SELECT ws, key, CAST(pos // 10 AS INTEGER) AS pane, value, t,
+           count(*) OVER (PARTITION BY ws, key, pos // 10) AS n,
+           row_number() OVER (PARTITION BY ws, key, pos // 10
+                              ORDER BY value DESC NULLS LAST, t DESC) AS rn
+    FROM o)
+SELECT make_timestamptz(ws * 1000) AS window_start, key, pane, CAST(n AS INTEGER) AS pane_rows,
+       value AS max_value,
+       CASE WHEN value IS NULL THEN NULL ELSE make_timestamptz(t * 1000) END AS original_time
+FROM p WHERE rn = 1
+"""
