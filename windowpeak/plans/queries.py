@@ -166,17 +166,10 @@ def replay_results_table(rows: DataFrame, size: int | str = 20_000) -> DataFrame
 
 def window_emission_log_query(spark, tables_dir, size: int | str = 20_000) -> DataFrame:
     """The replay's peaks with the batch whose data closes each window."""
-    size_ms = duration_ms(size)
     rows = table(spark, tables_dir, "keyed_records")
     marks = lateness.batch_watermarks(rows).checkpoint(eager=True)
-    results = replay_results_table(rows, size_ms)
-    first_end = results.agg(F.min(epoch_ms(F.col("window_end")))).first()[0]
-    if first_end is None:
-        return results.withColumn("emit_batch", F.lit(None).cast("long"))
-    closing = lateness.closing_batches(marks, size_ms, first_end)
-    return results.join(
-        closing, epoch_ms(F.col("window_end")) == closing["window_end_ms"], "left"
-    ).select(*argmax.RESULT_COLUMNS, "emit_batch")
+    results = replay_results_table(rows, size).checkpoint(eager=True)
+    return lateness.emission_batches(marks, results)
 
 
 # --- offsets -----------------------------------------------------------------
