@@ -117,8 +117,8 @@ def windowed_peak_stream_query(spark, tables_dir, topic: str = DEFAULT_TOPIC) ->
 
 
 def read_time_peak_stream_query(spark, tables_dir, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """The job with records stamped by the wall-clock time they are read,
-    as the original job does; windows close by processing time."""
+    """The job with records stamped by the wall-clock time they are read
+    rather than by their own timestamps; windows close by processing time."""
     out = JobOutput(new_folder(spark, "read_time_stream"))
     return run_topic_job(
         spark,
