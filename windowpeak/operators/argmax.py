@@ -222,11 +222,15 @@ def merge_results(*results: DataFrame) -> DataFrame:
 ROLLUP_LEVELS = (("20s", "20 seconds"), ("1m", "1 minute"), ("1h", "1 hour"), ("1d", "1 day"))
 
 
-def peak_rollup_levels(rows: DataFrame, levels=ROLLUP_LEVELS) -> dict[str, DataFrame]:
+def peak_rollup_levels(
+    rows: DataFrame, levels=ROLLUP_LEVELS, materialize=None
+) -> dict[str, DataFrame]:
     """Peaks per key at each level, each level reduced from the one before.
 
-    Each size must be a whole multiple of the previous one. Returns one
-    result DataFrame per level name, each equal to ``keyed_argmax`` at its size.
+    Each size must be a whole multiple of the previous one. Returns one peaks
+    DataFrame (with its window column) per level name; flattened with
+    ``result_columns`` each equals ``keyed_argmax`` at its size. ``materialize``
+    (such as a checkpoint) is applied to each level before the next is built.
     """
     timed = rows.select("key", "value", cut_to_ms(F.col("event_time")).alias("event_time"))
     out: dict[str, DataFrame] = {}
@@ -238,6 +242,8 @@ def peak_rollup_levels(rows: DataFrame, levels=ROLLUP_LEVELS) -> dict[str, DataF
         else:
             check_multiple(prev_size, size)
             current = rewindow_peaks(previous, size)
+        if materialize is not None:
+            current = materialize(current)
         out[name] = current
         previous, prev_size = current, size
     return out

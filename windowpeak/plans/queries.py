@@ -93,11 +93,15 @@ def arrival_time_peaks_query(spark, tables_dir) -> DataFrame:
 
 def peak_rollups_query(spark, tables_dir) -> DataFrame:
     """Peaks rolled up 20 s -> 1 min -> 1 h -> 1 day; each level is stored as
-    its own table and all levels are returned together."""
+    its own table and all levels are returned together.
+
+    Each level is checkpointed and the next one is reduced from it, so the
+    records are read and aggregated once, not once per level.
+    """
     out = new_folder(spark, "rollups")
-    levels = argmax.peak_rollup_levels(table(spark, tables_dir, "keyed_records"))
+    rows = table(spark, tables_dir, "keyed_records")
     result = None
-    for name, peaks in levels.items():
+    for name, peaks in argmax.peak_rollup_levels(rows, materialize=_materialize).items():
         path = f"{out}/{name}"
         argmax.result_columns(peaks).write.parquet(path)
         level = spark.read.parquet(path).select(F.lit(name).alias("level"), *argmax.RESULT_COLUMNS)
@@ -105,6 +109,10 @@ def peak_rollups_query(spark, tables_dir) -> DataFrame:
     return result
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    return df.checkpoint(eager=True)
+
+
 def peak_table_upsert_query(spark, tables_dir) -> DataFrame:
     """Merged shard peaks stored as a table, then upserted in place with the
     20 s peaks of keyed_records, keeping the larger peak."""
