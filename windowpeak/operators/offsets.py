@@ -83,3 +83,27 @@ def next_commits(read: DataFrame, starts: DataFrame, group: str) -> DataFrame:
         F.current_timestamp().alias("committed_at"),
         F.lit(None).cast("string").alias("commit_metadata"),
     )
+
+
+def consumer_lag(raw: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per consumer group and topic partition it has committed to: the
+    partition's end, where the group would restart (its latest commit if that
+    lies within the partition's offsets, else the end) and the lag between
+    them in offsets. Partitions absent from the records give no row."""
+    latest = commits.groupBy("group_id", "topic", "partition").agg(
+        F.max(F.struct("committed_at", "committed_offset")).alias("c")
+    )
+    bounds = partition_bounds(raw)
+    joined = latest.join(bounds, ["topic", "partition"], "inner")
+    offset = F.col("c.committed_offset")
+    valid = (offset >= F.col("earliest")) & (offset <= F.col("end"))
+    start = F.when(valid, offset).otherwise(F.col("end"))
+    return joined.select(
+        "group_id",
+        "topic",
+        "partition",
+        F.col("end").alias("end_offset"),
+        start.alias("start_offset"),
+        valid.alias("from_commit"),
+        (F.col("end") - start).alias("lag"),
+    )

@@ -180,9 +180,23 @@ def window_emission_log_query(spark, tables_dir, size: int | str = 20_000) -> Da
     return lateness.emission_batches(marks, results)
 
 
+def late_share_by_key_query(spark, tables_dir) -> DataFrame:
+    """Per key and hour: how many replayed rows arrive too late, and by how much."""
+    return lateness.late_share_by_key(table(spark, tables_dir, "keyed_records"))
+
+
 # --- offsets -----------------------------------------------------------------
 
 
+def consumer_lag_query(spark, tables_dir) -> DataFrame:
+    """Per consumer group and partition: how far its restart position is
+    behind the partition's end."""
+    return offsets.consumer_lag(
+        topic_archive(spark, tables_dir), table(spark, tables_dir, "committed_offsets")
+    )
+
+
+
 def consumer_start_offsets_query(spark, tables_dir, group: str = topics.CONSUMER_GROUP) -> DataFrame:
     """Where the group starts reading each topic partition."""
     return offsets.start_offsets(

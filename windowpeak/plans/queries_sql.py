@@ -197,3 +197,35 @@ SELECT (epoch_us(window_start) // 1000) AS window_start_ms,
        END AS line
 FROM ({KEYED_ARGMAX_SQL})
 """
+
+CONSUMER_LAG_SQL = """
+WITH bounds AS (
+  SELECT topic, "partition", min("offset") AS earliest, max("offset") + 1 AS end_offset
+  FROM topic_records GROUP BY topic, "partition"
+), c AS (
+  SELECT group_id, topic, "partition", committed_offset,
+         row_number() OVER (PARTITION BY group_id, topic, "partition"
+                            ORDER BY committed_at DESC, committed_offset DESC) AS rn
+  FROM committed_offsets
+), s AS (
+  SELECT c.group_id, b.topic, b."partition", b.end_offset,
+         c.committed_offset BETWEEN b.earliest AND b.end_offset AS from_commit,
+         CASE WHEN c.committed_offset BETWEEN b.earliest AND b.end_offset
+              THEN c.committed_offset ELSE b.end_offset END AS start_offset
+  FROM c JOIN bounds b ON b.topic = c.topic AND b."partition" = c."partition"
+  WHERE c.rn = 1
+)
+SELECT group_id, topic, "partition", end_offset, start_offset, from_commit,
+       end_offset - start_offset AS lag
+FROM s
+"""
+
+LATE_SHARE_BY_KEY_SQL = f"""
+WITH {_REPLAY_MARKS},
+  l AS (SELECT *, wm IS NOT NULL AND ws + 20000 <= wm AS late FROM j)
+SELECT make_timestamptz((t - t % 3600000) * 1000) AS hour, key,
+       count(*) AS rows, count(*) FILTER (WHERE late) AS late_rows,
+       count(*) FILTER (WHERE late) / count(*) AS late_share,
+       max(CASE WHEN late THEN wm - t END) AS max_lateness_ms
+FROM l GROUP BY t - t % 3600000, key
+"""
