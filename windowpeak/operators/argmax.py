@@ -42,6 +42,14 @@ def attach_element_time(
     return rows.withColumn(name, cut_to_ms(t))
 
 
+def tumbling_window(size: int | str, time_col: str = "event_time") -> Column:
+    """Spark's window struct for epoch-aligned tumbling windows
+    ``[start, start + size)`` over a timestamp column. On a stream with a
+    watermark on ``time_col``, grouping by it lets append mode emit each
+    window once, after the watermark passes its end."""
+    return F.window(time_col, window_spec(duration_ms(size)))
+
+
 def window_peaks(
     timed: DataFrame,
     size: int | str = 20_000,
@@ -65,7 +73,7 @@ def window_peaks(
     real = F.lit(1) if marker_col is None else F.when(F.col(marker_col), 0).otherwise(1)
     grouped = (
         timed.where(F.col(time_col).isNotNull())
-        .groupBy(F.window(time_col, window_spec(size_ms)).alias("window"), F.col(key_col).alias("key"))
+        .groupBy(tumbling_window(size_ms, time_col).alias("window"), F.col(key_col).alias("key"))
         .agg(
             F.max(codec.encode(F.col(value_col), t_ms)).alias("code"),
             F.sum(real).cast("long").alias("rows"),
