@@ -62,3 +62,75 @@ def test_topic_source_keeps_raw_rows(spark, archive_dir):
         F.col("topic") == "peak-input"
     )
     assert_same(spark_rows(got), spark_rows(expected))
+
+
+def _decoded(archive_dir):
+    import re
+
+    import pyarrow.parquet as pq
+
+    out = []
+    for r in pq.read_table(f"{archive_dir}/topic_records.parquet").to_pylist():
+        if r["topic"] != "peak-input":
+            continue
+        key = None if r["key"] is None else re.sub(
+            "[\udc80-\udcff]+", "�", r["key"].decode("utf-8", "surrogateescape")
+        )
+        value = None if r["value"] is None else int.from_bytes(r["value"], "big", signed=True)
+        ms = int(r["timestamp"].timestamp() * 1000)
+        out.append((key, value, ms))
+    return out
+
+
+def test_job_equals_brute_force(spark, archive_dir):
+    raw = read_archive(spark, f"{archive_dir}/topic_records.parquet")
+    got = windowed_peak_job(spark, raw, JobOutput(tempfile.mkdtemp(prefix="job-")), "peak-input")
+    expected = {}
+    for key, value, ms in _decoded(archive_dir):
+        g = (ms - ms % 20000, key)
+        best = expected.get(g)
+        if value is not None and (best is None or best[0] is None or (value, ms) > best):
+            expected[g] = (value, ms)
+        elif best is None:
+            expected[g] = (None, None)
+    rows = {
+        (round(r.window_start.replace(tzinfo=dt.timezone.utc).timestamp() * 1000), r.key): (
+            r.max_value,
+            None if r.original_time is None
+            else round(r.original_time.replace(tzinfo=dt.timezone.utc).timestamp() * 1000),
+        )
+        for r in got.collect()
+    }
+    assert rows == expected
+    for r in got.collect():
+        if r.max_value is None:
+            assert r.line == f"KV{{{r.key if r.key is not None else 'null'}, null}}"
+        else:
+            assert r.line.startswith(f"KV{{{r.key if r.key is not None else 'null'}, ({r.max_value},")
+
+
+def test_read_time_stream_keeps_each_keys_maximum(spark, archive_dir):
+    from windowpeak.streaming.queries import read_time_peak_stream_query
+
+    got = read_time_peak_stream_query(spark, archive_dir)
+    per_key = {}
+    for r in got.collect():
+        if r.max_value is not None:
+            per_key[r.key] = max(per_key.get(r.key, r.max_value), r.max_value)
+    expected = {}
+    for key, value, _ in _decoded(archive_dir):
+        if value is not None:
+            expected[key] = max(expected.get(key, value), value)
+    assert per_key == expected
+
+
+def test_stage_trace_lines(spark, small_tables):
+    from windowpeak.plans import queries as Q
+
+    rows = Q.stage_trace_query(spark, small_tables, stage="Combine2").collect()
+    assert rows and all(r.stage == "Combine2" for r in rows)
+    for r in rows[:200]:
+        assert r.line.endswith("-Combine2] " + r.message)
+        assert r.message.startswith("kv: (")
+        if r.value is None:
+            assert ",--------)" in r.message
