@@ -54,6 +54,11 @@ def topic_publish_query(spark, tables_dir, topic: str = DEFAULT_TOPIC) -> DataFr
     return spark.read.parquet(out)
 
 
+def duplicate_deliveries_query(spark, tables_dir) -> DataFrame:
+    """How often the topic archive holds the same record more than once."""
+    return records.duplicate_deliveries(topic_archive(spark, tables_dir))
+
+
 def key_fanout_query(spark, tables_dir, n: int = 5) -> DataFrame:
     """Every keyed record copied to keys "0" .. str(n - 1)."""
     return records.key_fanout(table(spark, tables_dir, "keyed_records"), n)

@@ -229,3 +229,15 @@ SELECT make_timestamptz((t - t % 3600000) * 1000) AS hour, key,
        max(CASE WHEN late THEN wm - t END) AS max_lateness_ms
 FROM l GROUP BY t - t % 3600000, key
 """
+
+DUPLICATE_DELIVERIES_SQL = """
+WITH per_record AS (
+  SELECT topic, "partition", "offset", count(*) AS deliveries,
+         min(epoch_us("timestamp") // 1000) AS t
+  FROM topic_records GROUP BY topic, "partition", "offset"
+)
+SELECT topic, make_timestamptz((t - t % 3600000) * 1000) AS hour, count(*) AS records,
+       sum(deliveries) AS deliveries, count(*) FILTER (WHERE deliveries > 1) AS repeated_records,
+       max(deliveries) AS max_deliveries
+FROM per_record GROUP BY topic, t - t % 3600000
+"""
