@@ -95,3 +95,17 @@ def publish(keyed: DataFrame, topic: str, brokers: str | None = None, path: str
     else:
         raise ValueError("give brokers for a live topic or path for an archive")
     return encoded
+
+
+def publish_stream(keyed: DataFrame, topic: str, brokers: str, checkpoint_location: str):
+    """Publish a stream of typed rows to a live topic in the wire format; the
+    checkpoint records which micro-batches were sent. Returns the running
+    query."""
+    return (
+        encode_records(keyed, topic)
+        .writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", brokers)
+        .option("topic", topic)
+        .option("checkpointLocation", checkpoint_location)
+        .start()
+    )
