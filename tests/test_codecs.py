@@ -92,3 +92,15 @@ def test_decode_records_matches_python(spark, data_dir):
 def test_decode_records_fails_on_old_producer_topic(spark, small_tables):
     with pytest.raises(Exception, match="not 4 bytes"):
         Q.decode_records_query(spark, small_tables, topic="peak-input-v0").collect()
+
+
+def test_kafka_source_options():
+    from windowpeak.sources.topics import kafka_source_options
+
+    opts = kafka_source_options("node2:6667,node3:6667", "peak-input", {"kafka.group.id": "test"})
+    assert opts == {
+        "kafka.bootstrap.servers": "node2:6667,node3:6667",
+        "subscribe": "peak-input",
+        "startingOffsets": "latest",
+        "kafka.group.id": "test",
+    }
