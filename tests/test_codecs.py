@@ -97,9 +97,9 @@ def test_decode_records_fails_on_old_producer_topic(spark, small_tables):
 def test_kafka_source_options():
     from windowpeak.sources.topics import kafka_source_options
 
-    opts = kafka_source_options("node2:6667,node3:6667", "peak-input", {"kafka.group.id": "test"})
+    opts = kafka_source_options("broker-a:9092,broker-b:9092", "peak-input", {"kafka.group.id": "test"})
     assert opts == {
-        "kafka.bootstrap.servers": "node2:6667,node3:6667",
+        "kafka.bootstrap.servers": "broker-a:9092,broker-b:9092",
         "subscribe": "peak-input",
         "startingOffsets": "latest",
         "kafka.group.id": "test",
