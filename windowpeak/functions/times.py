@@ -27,10 +27,13 @@ def duration_ms(size: int | str) -> int:
     if isinstance(size, int):
         ms = size
     else:
-        m = re.fullmatch(r"\s*(\d+)\s*([a-zA-Z]+?)s?\s*", str(size))
-        if not m or m.group(2).lower() not in _UNITS_MS:
+        m = re.fullmatch(r"\s*(\d+)\s*([a-zA-Z]+)\s*", str(size))
+        unit = m.group(2).lower() if m else ""
+        if unit not in _UNITS_MS and unit.endswith("s"):
+            unit = unit[:-1]
+        if not m or unit not in _UNITS_MS:
             raise ValueError(f"cannot read window size {size!r}")
-        ms = int(m.group(1)) * _UNITS_MS[m.group(2).lower()]
+        ms = int(m.group(1)) * _UNITS_MS[unit]
     if ms <= 0:
         raise ValueError(f"window size must be positive, got {size!r}")
     return ms
