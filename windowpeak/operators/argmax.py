@@ -9,7 +9,7 @@ map side and one hot key costs no more than its number of windows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windowpeak.functions.peaks import AbsolutePeakCode, codec_for
@@ -173,6 +173,21 @@ def drop_empty_results(results: DataFrame) -> DataFrame:
     return results.where(F.col("max_value").isNotNull())
 
 
+def peak_alerts(results: DataFrame, threshold: int, factor: int) -> DataFrame:
+    """Peaks above ``threshold`` or at least ``factor`` times the same key's
+    previous peak, if that is positive. Windows without a value don't count."""
+    before = F.lag("max_value").over(Window.partitionBy("key").orderBy("window_start"))
+    jumped = (F.col("previous_value") > 0) & (F.col("max_value") >= F.lit(factor).cast("long") * F.col("previous_value"))
+    return (
+        drop_empty_results(results)
+        .withColumn("previous_value", before)
+        .withColumn("over_threshold", F.col("max_value") > threshold)
+        .withColumn("jumped", F.coalesce(jumped, F.lit(False)))
+        .where("over_threshold or jumped")
+        .select("window_start", "window_end", "key", "max_value", "original_time", "previous_value", "over_threshold", "jumped")
+    )
+
+
 def merge_partial_results(partials: DataFrame) -> DataFrame:
     """Merge peak results computed apart into one peak per window and key.
 

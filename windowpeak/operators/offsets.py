@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from windowpeak.operators.records import decode_records
 from windowpeak.plans.sizing import bounded_broadcast
 
-START_COLUMNS = ["topic", "partition", "start_offset", "from_commit"]
 
 
 def partition_bounds(raw: DataFrame) -> DataFrame:

@@ -84,6 +84,11 @@ def merge_partial_results_query(spark, tables_dir) -> DataFrame:
     return argmax.merge_partial_results(table(spark, tables_dir, "partial_peaks"))
 
 
+def peak_alerts_query(spark, tables_dir, threshold: int = 90_000, factor: int = 10) -> DataFrame:
+    """Peaks over a threshold, or many times the key's previous peak."""
+    return argmax.peak_alerts(keyed_argmax_query(spark, tables_dir), threshold, factor)
+
+
 def drop_empty_results_query(spark, tables_dir) -> DataFrame:
     """20 s peaks without the results of windows holding only null values."""
     return argmax.drop_empty_results(keyed_argmax_query(spark, tables_dir))
@@ -150,13 +155,12 @@ def stage_trace_query(spark, tables_dir, stage: str = "Combine1") -> DataFrame:
 
 
 def windowed_text_sink_query(spark, tables_dir, size: int | str = 20_000) -> DataFrame:
-    """Peak export lines written as text, one file per window, read back."""
+    """Peak export lines written as text, one file per window; returns them."""
     out = new_folder(spark, "text")
     results = with_lines(keyed_argmax_query(spark, tables_dir, size))
-    files.write_windowed_text(
-        results.select(epoch_ms(F.col("window_start")).alias("window_start_ms"), "line"), out
-    )
-    return files.read_windowed_text(spark, out)
+    lines = _materialize(results.select(epoch_ms(F.col("window_start")).alias("window_start_ms"), "line"))
+    files.write_windowed_text(lines, out)
+    return lines
 
 
 # --- panes and lateness -------------------------------------------------------
@@ -213,14 +217,22 @@ def resume_from_commits_query(
     spark, tables_dir, group: str = topics.CONSUMER_GROUP, topic: str = DEFAULT_TOPIC
 ) -> DataFrame:
     """Decoded records a restarted group reads from one topic; the group's new
-    positions are appended to a commit log."""
+    positions are appended to a copy of the commit log."""
     raw = topic_archive(spark, tables_dir)
     commits = table(spark, tables_dir, "committed_offsets")
     out = new_folder(spark, "resume")
-    offsets.resume_records(raw, commits, group, topic).write.parquet(f"{out}/records")
-    read = spark.read.parquet(f"{out}/records")
-    starts = offsets.start_offsets(raw.where(F.col("topic") == topic), commits, group)
-    offsets.next_commits(read, starts, group).write.parquet(f"{out}/commits")
+    commits.write.parquet(f"{out}/commits")
+    return resume_group(spark, raw, f"{out}/commits", f"{out}/records", group, topic)
+
+
+def resume_group(spark, raw: DataFrame, commit_log: str, records_dir: str, group: str, topic: str) -> DataFrame:
+    """Read what ``group`` has not read of ``topic`` yet, store it and append
+    the group's new positions to ``commit_log``, from which the next call starts."""
+    commits = spark.read.parquet(commit_log)
+    starts = _materialize(offsets.start_offsets(raw.where(F.col("topic") == topic), commits, group))
+    offsets.resume_records(raw, commits, group, topic).write.parquet(records_dir)
+    read = spark.read.parquet(records_dir)
+    offsets.next_commits(read, starts, group).write.mode("append").parquet(commit_log)
     return read.select("topic", "partition", "offset", "key", "value", "timestamp")
 
 

@@ -50,6 +50,18 @@ KEYED_ARGMAX_SQL = _peaks_sql(_TIMED_ROWS, 20_000)
 
 DROP_EMPTY_RESULTS_SQL = f"SELECT * FROM ({KEYED_ARGMAX_SQL}) WHERE max_value IS NOT NULL"
 
+PEAK_ALERTS_SQL = f"""
+WITH p AS (
+  SELECT *, lag(max_value) OVER (PARTITION BY key ORDER BY window_start) AS previous_value
+  FROM ({DROP_EMPTY_RESULTS_SQL})
+), flagged AS (
+  SELECT *, max_value > 90000 AS over_threshold,
+         coalesce(previous_value > 0 AND max_value >= 10 * previous_value::BIGINT, false) AS jumped FROM p
+)
+SELECT window_start, window_end, key, max_value, original_time, previous_value, over_threshold, jumped
+FROM flagged WHERE over_threshold OR jumped
+"""
+
 ARRIVAL_TIME_PEAKS_SQL = _peaks_sql(
     "SELECT key, value, (epoch_us(ingest_time) // 1000) AS t FROM keyed_records", 20_000
 )
