@@ -22,7 +22,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without lines that stand earlier in the corpus. A document
     that has nothing else goes; one that was empty before stays."""
-    found = line_dedup.drop_repeated_lines(docs).where((F.col("n_dropped") == 0) | (F.trim(F.regexp_replace("text", r"\s+", " ")) != ""))
+    found = line_dedup.drop_repeated_lines(docs, "__dropped_lines").where((F.col("__dropped_lines") == 0) | (F.trim(F.regexp_replace("text", r"\s+", " ")) != ""))
     return found.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
@@ -34,8 +34,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """A sample in which sources, languages and topics have their target shares."""
     text = F.col("text")
-    measured = docs.withColumns({"topic": mixing.form_topic(text), "tokens": mixing.token_count(text)})
-    return mixing.mix(measured).where("kept").select(*docs.columns)
+    measured = docs.select(
+        F.struct(*docs.columns).alias("row"), "doc_id", "source", "lang", mixing.form_topic(text).alias("topic"), mixing.token_count(text).alias("tokens")
+    )
+    return mixing.mix(measured).where("kept").select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

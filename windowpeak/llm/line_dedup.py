@@ -120,13 +120,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def drop_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` without repeated lines in ``text``, and ``n_dropped``, their
-    number. Null texts stay null; a text may end up empty."""
+def drop_repeated_lines(docs: DataFrame, count_as: str = "n_dropped") -> DataFrame:
+    """``docs`` without repeated lines in ``text``, and their number as
+    ``count_as``. Null texts stay null; a text may end up empty."""
     dropped = repeated_lines(docs).select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"), F.col("dropped").alias("__dropped"))
     here = F.xxhash64(text_or_empty()) == F.col("__hash")
     kept = F.filter(F.split("text", "\n"), lambda _, at: ~F.array_contains("__dropped", at))
     columns = [F.when(F.col("__dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text") if c == "text" else F.col(c) for c in docs.columns]
     return docs.join(dropped, here & F.col("doc_id").eqNullSafe(F.col("__id")), "left").select(
-        *columns, F.coalesce(F.size("__dropped"), F.lit(0)).alias("n_dropped")
+        *columns, F.coalesce(F.size("__dropped"), F.lit(0)).alias(count_as)
     )
