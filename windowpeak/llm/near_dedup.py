@@ -6,16 +6,17 @@ smallest hashes and keeps them in text order, so documents share a sketch only
 if they agree in wording and in order. Documents that share one are candidates;
 a banded alignment of their shingles decides.
 
-Only the smallest and largest of the documents that share a sketch are compared
-with the others, so a group of thousands takes a few comparisons for each. Two
-near copies share about half of all sketches, each with other neighbours, and
-classes are closed over all links.
+Of the documents that share a sketch, two are compared with all others, so a
+group of thousands takes a few comparisons for each. Classes are closed over
+the links found. Then other documents take the place of those two, and are only
+compared with members of other classes, until such a turn finds no new link.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import count
 from zlib import crc32
 
 import numpy as np
@@ -94,13 +95,22 @@ def similarity(one: np.ndarray, places: dict[int, int]) -> float:
     return len(ends) / (len(one) + len(places) - len(ends))
 
 
-def _candidates(sketched: DataFrame) -> DataFrame:
-    """Pairs of texts that share a sketch: each with the smallest and the
-    largest text hash among those that do."""
-    shared = sketched.select("node", F.explode("sketches").alias("sketch")).distinct()
-    ends = shared.groupBy("sketch").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least <> most")
-    pairs = shared.join(ends, "sketch").select("node", F.explode(F.array("least", "most")).alias("other")).where("node <> other")
-    return pairs.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
+def _candidates(shared: DataFrame, classes: DataFrame | None, turn: int) -> DataFrame:
+    """Pairs of texts that share a sketch and are in different classes so far:
+    each text with the first and the last among those that share the sketch, in
+    an order that changes from turn to turn."""
+    order = F.col("node").bitwiseXOR(F.lit(turn * 0x5851F42D4C957F2D % (1 << 63)))
+    ends = shared.groupBy("sketch").agg(F.min(order).alias("least"), F.max(order).alias("most"))
+    pairs = shared.withColumn("order", order).join(ends, "sketch").select("order", F.explode(F.array("least", "most")).alias("other")).where("order <> other")
+    back = lambda name: F.col(name).bitwiseXOR(F.lit(turn * 0x5851F42D4C957F2D % (1 << 63)))
+    pairs = pairs.select(back("order").alias("node"), back("other").alias("other"))
+    pairs = pairs.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
+    if classes is None:
+        return pairs
+    for side in ("a", "b"):
+        found = classes.select(F.col("node").alias(side), F.col("component").alias(f"class_{side}"))
+        pairs = pairs.join(found, side, "left").withColumn(f"class_{side}", F.coalesce(f"class_{side}", side))
+    return pairs.where("class_a <> class_b").select("a", "b")
 
 
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,15 +140,24 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
 
     hashed = docs.select("doc_id", F.xxhash64(text_or_empty()).alias("node"), text_or_empty().alias("text"))
     rows = stored(map_texts(hashed, ["doc_id", "node"], sketched, "sketches array<long>"), "sketches")
-    pairs = stored(_candidates(rows), "near-candidates")
+    listed = rows.select("node", F.explode("sketches").alias("sketch")).distinct()
+    several = listed.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    shared = stored(listed.join(several, "sketch"), "shared-sketches")
 
-    named = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    named = shared.select("node").distinct()
     texts = maybe_in(hashed.select("node", "text"), "node", named).dropDuplicates(["node"])
     texts = stored(texts.join(named, "node", "left_semi"), "near-texts")
-    both = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a").join(
-        texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"
-    )
-    classes = connected_components(both.mapInArrow(_aligned, "a long, b long"))
+    links = classes = None
+    for turn in count():
+        pairs = _candidates(shared, classes, turn)
+        both = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a").join(
+            texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"
+        )
+        found = stored(both.mapInArrow(_aligned, "a long, b long"), "near-links")
+        links = found if links is None else links.unionByName(found)
+        if turn and found.isEmpty():
+            break
+        classes = connected_components(links)
     grouped = rows.select("doc_id", "node").join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "node")
     sizes = grouped.groupBy("component").agg(F.min(order).alias("first"), F.count("*").alias("class_size"))
