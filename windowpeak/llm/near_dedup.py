@@ -8,8 +8,9 @@ a banded alignment of their shingles decides.
 
 Of the documents that share a sketch, two are compared with all others, so a
 group of thousands takes a few comparisons for each. Classes are closed over
-the links found. Then other documents take the place of those two, and are only
-compared with members of other classes, until such a turn finds no new link.
+the links found. Small groups then compare all members of different classes; in
+large ones, other documents take the place of those two and are compared with
+members of other classes, until such a turn finds no new link.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ SIMILARITY = 0.8
 # they miss all of them once in about 30,000 times.
 SKETCHES = 14
 SKETCH_SHINGLES = 3
+# Where no more texts share a sketch, all of different classes are compared.
+MAX_PAIRED = 32
 
 # ASCII letters in lower case; what is neither letter nor digit ends a word.
 _WORD_BYTES = bytes(b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
@@ -113,6 +116,15 @@ def _candidates(shared: DataFrame, classes: DataFrame | None, turn: int) -> Data
     return pairs.where("class_a <> class_b").select("a", "b")
 
 
+def _between_classes(shared: DataFrame, classes: DataFrame) -> DataFrame:
+    """All pairs of texts of different classes that share one of the sketches
+    few texts have, so each text gets a bounded number of partners by sketch."""
+    known = shared.where(F.col("n") <= MAX_PAIRED).join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    one = known.select("sketch", F.col("node").alias("a"), F.col("component").alias("class_a"))
+    other = known.select("sketch", F.col("node").alias("b"), F.col("component").alias("class_b"))
+    return one.join(other, "sketch").where("a > b and class_a <> class_b").select("a", "b").distinct()
+
+
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs whose texts are similar enough."""
     last, places = None, {}
@@ -141,7 +153,7 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     hashed = docs.select("doc_id", F.xxhash64(text_or_empty()).alias("node"), text_or_empty().alias("text"))
     rows = stored(map_texts(hashed, ["doc_id", "node"], sketched, "sketches array<long>"), "sketches")
     listed = rows.select("node", F.explode("sketches").alias("sketch")).distinct()
-    several = listed.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    several = listed.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1")
     shared = stored(listed.join(several, "sketch"), "shared-sketches")
 
     named = shared.select("node").distinct()
@@ -150,6 +162,8 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     links = classes = None
     for turn in count():
         pairs = _candidates(shared, classes, turn)
+        if turn == 1:
+            pairs = pairs.unionByName(_between_classes(shared, classes)).distinct()
         both = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a").join(
             texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"
         )
