@@ -172,6 +172,7 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
         if turn and found.isEmpty():
             break
         classes = connected_components(links)
+        links = classes.select(F.col("node").alias("a"), F.col("component").alias("b"))  # one for each text
     grouped = rows.select("doc_id", "node").join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "node")
     sizes = grouped.groupBy("component").agg(F.min(order).alias("first"), F.count("*").alias("class_size"))
