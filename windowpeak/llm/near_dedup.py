@@ -6,11 +6,11 @@ smallest hashes and keeps them in text order, so documents share a sketch only
 if they agree in wording and in order. Documents that share one are candidates;
 a banded alignment of their shingles decides.
 
-Of the documents that share a sketch, two are compared with all others, so a
-group of thousands takes a few comparisons for each. Classes are closed over
-the links found. Small groups then compare all members of different classes; in
-large ones, other documents take the place of those two and are compared with
-members of other classes, until such a turn finds no new link.
+Of the documents that share a sketch, the two most central are compared with all
+others, so a group of thousands takes a few comparisons for each. Classes are
+closed over the links found. Small groups then compare all members of different
+classes; in large ones, other documents take the place of those two and are
+compared with members of other classes, until such a turn finds no new link.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windowpeak.llm.common import map_texts, maybe_in, stored, text_or_empty, utf8_texts
@@ -36,6 +36,8 @@ SKETCHES = 14
 SKETCH_SHINGLES = 3
 # Where no more texts share a sketch, all of different classes are compared.
 MAX_PAIRED = 32
+# A text compared with more others than this is sent to several tasks.
+MAX_PARTNERS = 500
 
 # ASCII letters in lower case; what is neither letter nor digit ends a word.
 _WORD_BYTES = bytes(b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
@@ -84,7 +86,11 @@ def similarity(one: np.ndarray, places: dict[int, int]) -> float:
     """The share of shingles that an alignment of two texts pairs up: those in
     the same order in both, over all. ``places`` gives each shingle's place in
     the other text. Pairs so far apart that the texts can't be similar enough
-    lie outside the band and don't count."""
+    lie outside the band and don't count. Texts with too few shingles in
+    common to be similar enough have a similarity of 0."""
+    common = sum(map(places.__contains__, one.tolist()))
+    if common < (len(one) + len(places) - common) * SIMILARITY:
+        return 0.0
     band = (len(one) + len(places)) * (1 - SIMILARITY) / (1 + SIMILARITY)
     ends: list[int] = []  # the smallest last place of an alignment of each length
     for at, shingle in enumerate(one.tolist()):
@@ -98,16 +104,26 @@ def similarity(one: np.ndarray, places: dict[int, int]) -> float:
     return len(ends) / (len(one) + len(places) - len(ends))
 
 
+def _similar_size(one: str, other: str) -> Column:
+    """Whether two numbers of shingles are close enough for similar texts."""
+    return F.least(one, other) >= F.greatest(one, other) * SIMILARITY
+
+
 def _candidates(shared: DataFrame, classes: DataFrame | None, turn: int) -> DataFrame:
     """Pairs of texts that share a sketch and are in different classes so far:
-    each text with the first and the last among those that share the sketch, in
-    an order that changes from turn to turn."""
-    order = F.col("node").bitwiseXOR(F.lit(turn * 0x5851F42D4C957F2D % (1 << 63)))
-    ends = shared.groupBy("sketch").agg(F.min(order).alias("least"), F.max(order).alias("most"))
-    pairs = shared.withColumn("order", order).join(ends, "sketch").select("order", F.explode(F.array("least", "most")).alias("other")).where("order <> other")
-    back = lambda name: F.col(name).bitwiseXOR(F.lit(turn * 0x5851F42D4C957F2D % (1 << 63)))
-    pairs = pairs.select(back("order").alias("node"), back("other").alias("other"))
-    pairs = pairs.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
+    each text (``a``) with two central ones (``b``) that share the sketch.
+
+    Copies of one text are more like it than like each other, and the text whose
+    sketches most others share is the nearest to it. Further turns take the most
+    central of a part of the texts, another part in each turn."""
+
+    def central(draw: int) -> Column:
+        drawn = F.lit(True) if draw == 0 else F.pmod(F.xxhash64("node", F.lit(draw)), F.lit(4)) == 0
+        return F.max(F.struct(drawn.alias("drawn"), "sharing", "node", "size"))
+
+    pivots = shared.groupBy("sketch").agg(F.array(central(2 * turn), central(2 * turn + 1)).alias("pivots"))
+    pairs = shared.join(pivots, "sketch").select(F.col("node").alias("a"), "size", F.explode("pivots").alias("pivot"))
+    pairs = pairs.where((F.col("a") != F.col("pivot.node")) & _similar_size("size", "pivot.size")).select("a", F.col("pivot.node").alias("b")).distinct()
     if classes is None:
         return pairs
     for side in ("a", "b"):
@@ -120,9 +136,24 @@ def _between_classes(shared: DataFrame, classes: DataFrame) -> DataFrame:
     """All pairs of texts of different classes that share one of the sketches
     few texts have, so each text gets a bounded number of partners by sketch."""
     known = shared.where(F.col("n") <= MAX_PAIRED).join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    one = known.select("sketch", F.col("node").alias("a"), F.col("component").alias("class_a"))
-    other = known.select("sketch", F.col("node").alias("b"), F.col("component").alias("class_b"))
-    return one.join(other, "sketch").where("a > b and class_a <> class_b").select("a", "b").distinct()
+    one, other = (known.select("sketch", *(F.col(name).alias(f"{name}_{side}") for name in ("node", "component", "size"))) for side in "ab")
+    pairs = one.join(other, "sketch").where("node_a > node_b and component_a <> component_b").where(_similar_size("size_a", "size_b"))
+    return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+
+
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``pairs`` with both texts, those with the same ``b`` in a row. A ``b`` of
+    many pairs is copied to several tasks, each with a part of them."""
+    spark = pairs.sparkSession
+    often = pairs.groupBy("b").agg(F.ceil(F.count("*") / MAX_PARTNERS).cast("int").alias("parts")).where("parts > 1")
+    parts = F.coalesce("parts", F.lit(1))
+    one = pairs.join(often, "b", "left").withColumn("part", F.pmod(F.hash("a"), parts)).drop("parts")
+    one = one.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+    other = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")).join(often, "b", "left")
+    other = other.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("parts")
+    # A set number of tasks: few bytes of pairs can be much work.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return one.repartition(tasks, "b", "part").join(other, ["b", "part"]).sortWithinPartitions("b", "part")
 
 
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,14 +178,16 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [sketches(shingles(t)) for t in utf8_texts(batch["__text"])]
-            yield pa.record_batch([batch["doc_id"], batch["node"], pa.array(found, pa.list_(pa.int64()))], ["doc_id", "node", "sketches"])
+            hashes = [shingles(t) for t in utf8_texts(batch["__text"])]
+            found = [pa.array(map(len, hashes), pa.int32()), pa.array(map(sketches, hashes), pa.list_(pa.int64()))]
+            yield pa.record_batch([batch["doc_id"], batch["node"], *found], ["doc_id", "node", "size", "sketches"])
 
     hashed = docs.select("doc_id", F.xxhash64(text_or_empty()).alias("node"), text_or_empty().alias("text"))
-    rows = stored(map_texts(hashed, ["doc_id", "node"], sketched, "sketches array<long>"), "sketches")
-    listed = rows.select("node", F.explode("sketches").alias("sketch")).distinct()
+    rows = stored(map_texts(hashed, ["doc_id", "node"], sketched, "size int, sketches array<long>"), "sketches")
+    listed = rows.select("node", "size", F.explode("sketches").alias("sketch")).distinct()
     several = listed.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1")
-    shared = stored(listed.join(several, "sketch"), "shared-sketches")
+    sharing = F.sum("n").over(Window.partitionBy("node"))
+    shared = stored(listed.join(several, "sketch").withColumn("sharing", sharing), "shared-sketches")
 
     named = shared.select("node").distinct()
     texts = maybe_in(hashed.select("node", "text"), "node", named).dropDuplicates(["node"])
@@ -164,10 +197,8 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
         pairs = _candidates(shared, classes, turn)
         if turn == 1:
             pairs = pairs.unionByName(_between_classes(shared, classes)).distinct()
-        both = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a").join(
-            texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"
-        )
-        found = stored(both.mapInArrow(_aligned, "a long, b long"), "near-links")
+        pairs = stored(pairs, "near-pairs")
+        found = stored(_with_texts(pairs, texts).mapInArrow(_aligned, "a long, b long"), "near-links")
         links = found if links is None else links.unionByName(found)
         if turn and found.isEmpty():
             break
