@@ -10,7 +10,9 @@ Of the documents that share a sketch, the two most central are compared with all
 others, so a group of thousands takes a few comparisons for each. Classes are
 closed over the links found. Small groups then compare all members of different
 classes; in large ones, other documents take the place of those two and are
-compared with members of other classes, until such a turn finds no new link.
+compared with members of other classes, until such a turn finds no new link. In
+groups of thousands of loosely similar texts, a few links close to the threshold
+can stay unseen.
 """
 
 from __future__ import annotations
