@@ -118,6 +118,30 @@ def test_near_duplicates(spark):
     assert sorted(r.doc_id for r in near_dedup.keep_one_of_each(documents(spark, texts)).collect()) == [3, 5, 7, 9]
 
 
+def test_near_duplicates_in_a_crowd(spark, monkeypatch):
+    """Many loose copies of one text fall into the classes that comparing all
+    pairs gives, also when cut into several blocks."""
+    monkeypatch.setattr(near_dedup, "INDEX_SHINGLES", 3000)
+    monkeypatch.setattr(near_dedup, "PROBE_SHINGLES", 1000)
+    draw = random.Random(5)
+    base, texts = [f"w{k}" for k in range(120)], []
+    for _ in range(150):
+        words = base[:]
+        for _ in range(draw.randint(2, 5)):
+            words[draw.randrange(120)] = draw.choice(["red", "green", "blue"])
+        texts.append(words)
+    parts = [{tuple(words[k : k + 5]) for k in range(116)} for words in texts]
+    expected = list(range(150))
+    for a in range(150):
+        for b in range(a):
+            if len(parts[a] & parts[b]) >= 0.8 * len(parts[a] | parts[b]) and expected[a] != expected[b]:
+                low, high = sorted((expected[a], expected[b]))
+                expected = [low if c == high else c for c in expected]
+    assert len(set(expected)) > 5
+    found = near_dedup.duplicate_classes(documents(spark, [(k, " ".join(words)) for k, words in enumerate(texts)])).collect()
+    assert {r.doc_id: r.class_id for r in found} == dict(enumerate(expected))
+
+
 def test_page_languages(spark):
     english, german = (" ".join(words(n, 300)) for n in (1, 2))
     known = spark.createDataFrame([("en", english.replace("a", "th")), ("de", german.replace("a", "sch")), (None, "x"), ("en", None)], "lang string, text string")

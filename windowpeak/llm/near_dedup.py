@@ -6,20 +6,19 @@ smallest hashes and keeps them in text order, so documents share a sketch only
 if they agree in wording and in order. Documents that share one are candidates;
 a banded alignment of their shingles decides.
 
-Of the documents that share a sketch, the two most central are compared with all
-others, so a group of thousands takes a few comparisons for each. Classes are
-closed over the links found. Small groups then compare all members of different
-classes; in large ones, other documents take the place of those two and are
-compared with members of other classes, until such a turn finds no new link. In
-groups of thousands of loosely similar texts, a few links close to the threshold
-can stay unseen.
+Of the documents that share a sketch, two central ones are compared with all
+others, so most of a group of thousands ends up in one class after two
+comparisons for each. What can still be missing are links between classes. Where
+few documents share the sketch, those of different classes are compared in
+pairs. Where many do, the documents outside the sketch's largest class are
+looked up in an index of all that share it, block by block: no pairs are made,
+and no link is left out.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import count
 from zlib import crc32
 
 import numpy as np
@@ -36,8 +35,13 @@ SIMILARITY = 0.8
 # they miss all of them once in about 30,000 times.
 SKETCHES = 14
 SKETCH_SHINGLES = 3
-# Where no more texts share a sketch, all of different classes are compared.
+# Where no more texts share a sketch, those of different classes are compared in
+# pairs, and where more do, by an index.
 MAX_PAIRED = 32
+# Shingles of an index, and of the texts looked up in it, by task: what a task
+# holds and does stays the same however many texts share a sketch.
+INDEX_SHINGLES = 1 << 19
+PROBE_SHINGLES = 1 << 15
 # A text compared with more others than this is sent to several tasks.
 MAX_PARTNERS = 500
 
@@ -111,33 +115,24 @@ def _similar_size(one: str, other: str) -> Column:
     return F.least(one, other) >= F.greatest(one, other) * SIMILARITY
 
 
-def _candidates(shared: DataFrame, classes: DataFrame | None, turn: int) -> DataFrame:
-    """Pairs of texts that share a sketch and are in different classes so far:
-    each text (``a``) with two central ones (``b``) that share the sketch.
+def _central_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs of texts that share a sketch: each text (``a``) with two central
+    ones (``b``) of its sketches.
 
     Copies of one text are more like it than like each other, and the text whose
-    sketches most others share is the nearest to it. Further turns take the most
-    central of a part of the texts, another part in each turn."""
-
-    def central(draw: int) -> Column:
-        drawn = F.lit(True) if draw == 0 else F.pmod(F.xxhash64("node", F.lit(draw)), F.lit(4)) == 0
-        return F.max(F.struct(drawn.alias("drawn"), "sharing", "node", "size"))
-
-    pivots = shared.groupBy("sketch").agg(F.array(central(2 * turn), central(2 * turn + 1)).alias("pivots"))
+    sketches most others share is the nearest to it. The second one is the most
+    central of a quarter of the texts."""
+    rank = [F.col("sharing"), F.col("node"), F.col("size")]
+    quarter = (F.pmod(F.xxhash64("node"), F.lit(4)) == 0).alias("drawn")
+    pivots = shared.groupBy("sketch").agg(F.array(F.max(F.struct(F.lit(True).alias("drawn"), *rank)), F.max(F.struct(quarter, *rank))).alias("pivots"))
     pairs = shared.join(pivots, "sketch").select(F.col("node").alias("a"), "size", F.explode("pivots").alias("pivot"))
-    pairs = pairs.where((F.col("a") != F.col("pivot.node")) & _similar_size("size", "pivot.size")).select("a", F.col("pivot.node").alias("b")).distinct()
-    if classes is None:
-        return pairs
-    for side in ("a", "b"):
-        found = classes.select(F.col("node").alias(side), F.col("component").alias(f"class_{side}"))
-        pairs = pairs.join(found, side, "left").withColumn(f"class_{side}", F.coalesce(f"class_{side}", side))
-    return pairs.where("class_a <> class_b").select("a", "b")
+    return pairs.where((F.col("a") != F.col("pivot.node")) & _similar_size("size", "pivot.size")).select("a", F.col("pivot.node").alias("b")).distinct()
 
 
-def _between_classes(shared: DataFrame, classes: DataFrame) -> DataFrame:
+def _between_classes(known: DataFrame) -> DataFrame:
     """All pairs of texts of different classes that share one of the sketches
     few texts have, so each text gets a bounded number of partners by sketch."""
-    known = shared.where(F.col("n") <= MAX_PAIRED).join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    known = known.where(F.col("n") <= MAX_PAIRED)
     one, other = (known.select("sketch", *(F.col(name).alias(f"{name}_{side}") for name in ("node", "component", "size"))) for side in "ab")
     pairs = one.join(other, "sketch").where("node_a > node_b and component_a <> component_b").where(_similar_size("size_a", "size_b"))
     return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
@@ -170,6 +165,84 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
 
+class _Index:
+    """Texts by the shingles they hold."""
+
+    def __init__(self, nodes: list[int], classes: list[int], texts: list[np.ndarray]):
+        self.nodes, self.classes, self.texts = nodes, np.array(classes, np.int64), texts
+        self.sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        hashes = np.concatenate(texts)
+        order = np.argsort(hashes, kind="stable")
+        self.hashes, self.holders = hashes[order], np.repeat(np.arange(len(texts), dtype=np.int32), self.sizes)[order]
+
+    def linked(self, text: np.ndarray, own: int, joined: set[tuple[int, int]]) -> Iterator[int]:
+        """A similar text of each class that ``joined`` does not yet connect
+        with ``own``, the class of ``text``; adds the new connections."""
+        starts, ends = (np.searchsorted(self.hashes, text, side).tolist() for side in ("left", "right"))
+        held = [self.holders[start:end] for start, end in zip(starts, ends, strict=True) if start < end]
+        if not held:
+            return
+        common = np.bincount(np.concatenate(held), minlength=len(self.sizes))
+        enough = (common >= (len(text) + self.sizes - common) * SIMILARITY) & (self.classes != own)
+        places = {h: at for at, h in enumerate(text.tolist())} if enough.any() else {}
+        for at in np.flatnonzero(enough).tolist():
+            connection = (own, int(self.classes[at]))
+            if connection not in joined and similarity(self.texts[at], places) >= SIMILARITY:
+                joined.add(connection)
+                yield self.nodes[at]
+
+
+def _looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between texts of different classes in one block, whose indexed
+    texts come before those to look up."""
+    block, index, joined, held = None, None, set(), []
+    for batch in batches:
+        links = []
+        keys = zip(*(batch[name].to_pylist() for name in ("sketch", "probes", "indexed")), strict=True)
+        for key, probe, node, own, text in zip(keys, *(batch[name].to_pylist() for name in ("probe", "node", "component")), utf8_texts(batch["text"]), strict=True):
+            if key != block:
+                block, index, joined, held = key, None, set(), []
+            if not probe:
+                held.append((node, own, shingles(text)))
+                continue
+            if held:
+                index, held = _Index(*map(list, zip(*held, strict=True))), []
+            if index is not None:
+                links += [(node, other) for other in index.linked(shingles(text), own, joined)]
+        yield pa.record_batch([pa.array([link[side] for link in links], pa.int64()) for side in (0, 1)], ["a", "b"])
+
+
+def _between_crowds(known: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between texts of different classes that share a sketch with many.
+
+    One of the two is outside the largest class of that sketch, so only such
+    texts are looked up. Both sides are cut into blocks by their shingles."""
+    crowded = known.where(F.col("n") > MAX_PAIRED)
+    classes = crowded.groupBy("sketch", "component").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    sums = classes.groupBy("sketch").agg(F.max(F.struct("n", "component", "size")).alias("main"), F.sum("size").alias("size"))
+    sums = sums.where(F.col("size") > F.col("main.size")).select(
+        "sketch",
+        F.col("main.component").alias("main"),
+        F.ceil(F.col("size") / INDEX_SHINGLES).cast("int").alias("index_blocks"),
+        F.ceil((F.col("size") - F.col("main.size")) / PROBE_SHINGLES).cast("int").alias("probe_blocks"),
+    )
+    crowded = crowded.join(sums, "sketch")
+    block = lambda count: F.pmod(F.xxhash64("node", "sketch"), F.col(count)).cast("int")
+    each = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    columns = ["sketch", "node", "component"]
+    indexed = crowded.select(*columns, F.lit(False).alias("probe"), block("index_blocks").alias("indexed"), each("probe_blocks").alias("probes"))
+    probes = crowded.where("component <> main").select(*columns, F.lit(True).alias("probe"), each("index_blocks").alias("indexed"), block("probe_blocks").alias("probes"))
+    tasks = int(known.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = ["sketch", "probes", "indexed"]
+    rows = indexed.unionByName(probes).join(texts, "node").repartition(tasks, *key).sortWithinPartitions(*key, "probe")
+    return rows.mapInArrow(_looked_up, "a long, b long")
+
+
+def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The links among ``pairs``."""
+    return _with_texts(stored(pairs, "near-pairs"), texts).mapInArrow(_aligned, "a long, b long")
+
+
 def duplicate_classes(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``text_hash``, ``class_id`` (the
     smallest id of its class; null if none has one), ``class_size`` and
@@ -194,18 +267,11 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     named = shared.select("node").distinct()
     texts = maybe_in(hashed.select("node", "text"), "node", named).dropDuplicates(["node"])
     texts = stored(texts.join(named, "node", "left_semi"), "near-texts")
-    links = classes = None
-    for turn in count():
-        pairs = _candidates(shared, classes, turn)
-        if turn == 1:
-            pairs = pairs.unionByName(_between_classes(shared, classes)).distinct()
-        pairs = stored(pairs, "near-pairs")
-        found = stored(_with_texts(pairs, texts).mapInArrow(_aligned, "a long, b long"), "near-links")
-        links = found if links is None else links.unionByName(found)
-        if turn and found.isEmpty():
-            break
-        classes = connected_components(links)
-        links = classes.select(F.col("node").alias("a"), F.col("component").alias("b"))  # one for each text
+    links = _compared(_central_pairs(shared), texts)
+    classes = connected_components(links)
+    known = stored(shared.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node")), "near-classes")
+    more = _compared(_between_classes(known), texts).unionByName(_between_crowds(known, texts))
+    classes = connected_components(classes.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
     grouped = rows.select("doc_id", "node").join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "node")
     sizes = grouped.groupBy("component").agg(F.min(order).alias("first"), F.count("*").alias("class_size"))
