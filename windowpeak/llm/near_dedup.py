@@ -42,7 +42,8 @@ MAX_PAIRED = 32
 # holds and does stays the same however many texts share a sketch.
 INDEX_SHINGLES = 1 << 19
 PROBE_SHINGLES = 1 << 15
-# A text compared with more others than this is sent to several tasks.
+# A text compared with more others than this is sent to several tasks, and so are
+# the texts of a sketch that more than this share.
 MAX_PARTNERS = 500
 
 # ASCII letters in lower case; what is neither letter nor digit ends a word.
@@ -124,8 +125,11 @@ def _central_pairs(shared: DataFrame) -> DataFrame:
     central of a quarter of the texts."""
     rank = [F.col("sharing"), F.col("node"), F.col("size")]
     quarter = (F.pmod(F.xxhash64("node"), F.lit(4)) == 0).alias("drawn")
-    pivots = shared.groupBy("sketch").agg(F.array(F.max(F.struct(F.lit(True).alias("drawn"), *rank)), F.max(F.struct(quarter, *rank))).alias("pivots"))
-    pairs = shared.join(pivots, "sketch").select(F.col("node").alias("a"), "size", F.explode("pivots").alias("pivot"))
+    pivots = shared.groupBy("sketch").agg(F.array(F.max(F.struct(F.lit(True).alias("drawn"), *rank)), F.max(F.struct(quarter, *rank))).alias("pivots"), F.max("n").alias("n"))
+    # A sketch of many texts is dealt to several tasks, each with both pivots.
+    parts = F.ceil(F.col("n") / MAX_PARTNERS).cast("int")
+    pivots = pivots.select("sketch", "pivots", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
+    pairs = shared.withColumn("part", F.pmod(F.hash("node"), parts)).join(pivots, ["sketch", "part"]).select(F.col("node").alias("a"), "size", F.explode("pivots").alias("pivot"))
     return pairs.where((F.col("a") != F.col("pivot.node")) & _similar_size("size", "pivot.size")).select("a", F.col("pivot.node").alias("b")).distinct()
 
 
