@@ -208,6 +208,17 @@ def test_mix_reaches_its_targets(spark):
     assert abs(kept[0]["count"] - kept[1]["count"]) < 0.2 * kept[0]["count"]
 
 
+def test_a_tiny_source_does_not_thin_out_the_rest(spark):
+    rows = [(i, f"s{i % 3}", "en" if i % 5 else "de", "x", 100) for i in range(3000)]
+    schema = "doc_id long, source string, lang string, topic string, tokens long"
+    kept = lambda more: mixing.mix(spark.createDataFrame(rows + more, schema)).where("doc_id < 3000").agg(F.avg("rate")).first()[0]
+    tiny = [(5000, "new", "xx", "x", 30)]
+    assert kept(tiny) == pytest.approx(kept([]), rel=0.03)
+    mixed = mixing.mix(spark.createDataFrame(rows + tiny, schema), budget=150_000)
+    assert mixed.where("doc_id = 5000").first()["rate"] == pytest.approx(1.0)
+    assert mixed.agg(F.sum(F.col("tokens") * F.col("rate"))).first()[0] == pytest.approx(150_000, rel=0.01)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     for found in (
