@@ -45,6 +45,16 @@ def test_personal_data_learned_from_its_wording(spark):
     assert found[51].spans == ""
 
 
+def test_frequent_numbers_are_no_personal_data(spark):
+    # Made-up numbers: in each of 32 wordings 3 of 60 values are phones, and one harmless number stands in all.
+    texts = []
+    for a in range(32):
+        numbers = [f"+1 555 01{a:02} {100 + i}" for i in range(3)] + [f"77{a:02}{i:04}" for i in range(56)] + ["20301105"]
+        texts += [f"w{chr(97 + a % 26)}{chr(97 + a // 26)} see {n} end" for n in numbers]
+    found = pii.find_personal_data(documents(spark, list(enumerate(texts))))
+    assert found.where(F.size("spans") > F.size("known")).count() == 0
+
+
 def test_license_templates(spark):
     texts = [
         (1, "Released under the MIT License."), (2, "This fine work is licensed under the GNU General Public License, version 3."),

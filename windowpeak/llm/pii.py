@@ -4,8 +4,8 @@ Addresses and numbers of a known form are found by patterns. They then serve as
 seeds: the words around them become contexts, and other identifiers that stand
 in the same contexts are likely to be personal data too. Contexts and values
 form a graph, over which scores pass to and fro: a context is as good as the
-share of its values that are known, and a value as likely as its contexts make
-it. Values found this way count in the next pass.
+share of its values that are known, and a value as likely as the places it
+stands in are good on average. Values found this way count in the next pass.
 """
 
 from __future__ import annotations
@@ -36,8 +36,10 @@ IDENTIFIER = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+(?:\x20[^\s0-9@]*+[0-9@]\S*+)*+"
 # Other identifiers have at least so many digits, or an at sign.
 MIN_DIGITS = 6
 ROUNDS = 3
-# A context needs so many known values, and a value such a score, to count.
+# A context needs so many known values and such a share of them, and a value
+# such a score, to count.
 MIN_SUPPORT = 3
+MIN_SHARE = 0.5
 MIN_SCORE = 0.8
 
 
@@ -123,24 +125,33 @@ def form_of(value: Column) -> Column:
 
 def learned_values(places: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """``value`` and ``kind`` of identifiers without a known form that their
-    contexts give away. ``places`` has ``value``, ``context`` and ``form``."""
-    links = places.distinct()
+    contexts give away. ``places`` has ``value``, ``context``, ``form`` and
+    ``place``, which is the same for the contexts of one place.
+
+    A place is as good as its best context, and a value's score is the mean of
+    all its places: being frequent makes no value more likely.
+    """
+    links = places.select("value", "context", "form").distinct()
     sizes = links.groupBy("context").agg(F.count("*").alias("n")).where(F.col("n") > MIN_SUPPORT)
     links = stored(links.join(sizes, "context"), "contexts")
-    seeds = links.where("form is not null").groupBy("context", F.col("form").alias("kind")).agg(F.count("*").cast("double").alias("known"))
+    seeds = links.where("form is not null").groupBy("context", "n", F.col("form").alias("kind")).agg(F.count("*").cast("double").alias("known"))
     unknown = links.where("form is null")
+    standing = stored(places.select("value", "place", "context").distinct().join(unknown.select("value").distinct(), "value", "left_semi"), "places")
+    totals = stored(standing.groupBy("value").agg(F.count_distinct("place").alias("places")), "place-counts")
     learned = None
     for _ in range(rounds):
         known = seeds
         if learned is not None:
-            more = unknown.join(learned, "value").groupBy("context", "kind").agg(F.sum("score").alias("known"))
-            known = seeds.unionByName(more).groupBy("context", "kind").agg(F.sum("known").alias("known"))
-        trusted = known.where(F.col("known") >= MIN_SUPPORT)
-        reached = unknown.join(trusted, "context").withColumn("miss", 1 - F.col("known") / (F.col("n") + 1))
-        by_kind = reached.groupBy("value", "kind").agg((1 - F.exp(F.sum(F.log("miss")))).alias("score"))
+            more = unknown.join(learned, "value").groupBy("context", "n", "kind").agg(F.sum("score").alias("known"))
+            known = seeds.unionByName(more).groupBy("context", "n", "kind").agg(F.sum("known").alias("known"))
+        share = F.col("known") / (F.col("n") + 1)
+        trusted = known.where((F.col("known") >= MIN_SUPPORT) & (share >= MIN_SHARE)).select("context", "kind", share.alias("share"))
+        reached = standing.join(trusted, "context").groupBy("value", "place", "kind").agg(F.max("share").alias("share"))
+        by_kind = reached.groupBy("value", "kind").agg(F.sum("share").alias("sum")).join(totals, "value").withColumn("score", F.col("sum") / F.col("places"))
         best = by_kind.groupBy("value").agg(F.max(F.struct("score", (-F.col("kind")).alias("kind"))).alias("best"))
-        learned = stored(best.select("value", (-F.col("best.kind")).cast("int").alias("kind"), "best.score"), "learned")
-    return learned.where(F.col("score") >= MIN_SCORE).select("value", "kind")
+        best = best.select("value", (-F.col("best.kind")).cast("int").alias("kind"), "best.score")
+        learned = stored(best.where(F.col("score") >= MIN_SCORE), "learned")
+    return learned.select("value", "kind")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -153,7 +164,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     found = stored(found, "personal-data")
     # Rows that repeat an id and text share their spans.
     others = found.where(F.size("others") > 0).select("doc_id", "text_hash", "known", F.explode("others").alias("other"))
-    places = others.select(F.col("other.value").alias("value"), F.explode("other.contexts").alias("context"), form_of(F.col("other.value")).alias("form"))
+    places = others.select(
+        F.col("other.value").alias("value"), F.xxhash64("other.contexts").alias("place"),
+        F.explode("other.contexts").alias("context"), form_of(F.col("other.value")).alias("form"),
+    )
     apart = ~F.exists("known", lambda span: (span["start"] < F.col("other.end")) & (F.col("other.start") < span["end"]))
     learned = (
         others.withColumn("value", F.col("other.value")).join(learned_values(places), "value").where(apart)
