@@ -198,6 +198,14 @@ def test_repeated_and_near_lines(spark):
     assert found == {1: texts[0][1], 2: "own two\n", 3: "second", 4: None, 5: texts[4][1]}
 
 
+@pytest.mark.parametrize("max_paired", [50, 0])
+def test_lines_that_change_step_by_step(spark, monkeypatch, max_paired):
+    monkeypatch.setattr(line_dedup, "MAX_PAIRED", max_paired)
+    ends = ["11", "12", "22", "23", "1"]
+    docs = documents(spark, [(i, f"the report of the whole day {end}") for i, end in enumerate(ends)])
+    assert {r.doc_id for r in line_dedup.repeated_lines(docs).collect()} == {1, 3, 4}
+
+
 def test_crowded_lines_take_the_way_without_pairs(spark):
     start = "a line that starts like many others: "
     rows = [(i, f"{start}{chr(97 + i % 26) * 9}{chr(97 + i // 26) * 9}") for i in range(120)]

@@ -8,10 +8,11 @@ are compared by an edit distance that stays within the allowed band.
 
 Where too many lines share an entry, comparing them in pairs would grow with
 the square of their number. They are listed again under every text that one
-deletion leaves: lines that then share an entry are one edit apart, and it
-takes one link each, not one per pair.
+deletion leaves: lines that then share an entry are all one edit apart, and
+form one group without a link per pair.
 
-Of lines that are alike, the first in the corpus stays.
+A line goes only if one that is near it and itself stays is found earlier, so
+lines that change step by step do not all go with the first.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windowpeak.llm.common import maybe_in, stored, text_or_empty
-from windowpeak.llm.components import connected_components
 
 # Shorter lines are only compared exactly: one edit can make another word.
 MIN_NEAR_CHARS = 24
@@ -58,7 +58,7 @@ def corpus_lines(docs: DataFrame) -> DataFrame:
 
 
 def _paired(shared: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links between lines that share an entry, each pair compared."""
+    """Pairs of near lines among those that share an entry, each compared."""
     own = shared.where("own").select("entry", F.col("line_hash").alias("a"))
     other = shared.select("entry", F.col("line_hash").alias("b"))
     pairs = own.join(other, "entry").where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -70,23 +70,46 @@ def _paired(shared: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _starred(texts: DataFrame) -> DataFrame:
-    """Links between lines one edit apart, without comparing pairs."""
+def _grouped(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Lines one edit apart, found without comparing pairs: groups (``entry``,
+    ``line_hash``) of lines that are all near each other, and single pairs."""
     line, size = F.col("line"), F.length("line")
     without = lambda at: F.concat(F.substr(line, F.lit(1), at), F.substr(line, at + 2))
     places = F.sequence(F.lit(0), size - 1)
     # Lines of one length that differ in one place share the rest around it.
     replaced = texts.select("line_hash", F.explode(F.transform(places, lambda at: F.xxhash64(at, without(at)))).alias("entry"))
-    replaced = replaced.groupBy("entry").agg(F.min("line_hash").alias("a"), F.max("line_hash").alias("last")).where("a <> last").join(replaced, "entry")
+    shared = replaced.groupBy("entry").agg(F.min("line_hash").alias("a"), F.max("line_hash").alias("b")).where("a <> b")
     # A line with one character more gives the shorter line when that goes.
     removed = texts.select(F.col("line_hash").alias("b"), F.explode(F.array_distinct(F.transform(places, lambda at: F.xxhash64(without(at))))).alias("a"))
     removed = removed.join(texts.select(F.col("line_hash").alias("a")), "a", "left_semi")
-    return replaced.select("a", F.col("line_hash").alias("b")).unionByName(removed.select("a", "b")).where("a <> b")
+    return replaced.join(shared.select("entry"), "entry").select("entry", "line_hash"), removed.where("a <> b").select("a", "b")
+
+
+def later_lines(groups: DataFrame) -> DataFrame:
+    """``line_hash`` of the lines to drop from ``groups`` (``entry``,
+    ``line_hash``, ``first``: its first place), in which all lines of an entry
+    are near each other: those with an earlier near line that stays.
+
+    A line that comes first in all of its groups stays, and the others in them
+    go. Without these, other lines come first, until all are settled.
+    """
+    gone = groups.select("line_hash").limit(0)
+    while True:
+        groups = stored(groups, "line-groups")
+        if groups.isEmpty():
+            return gone
+        leads = groups.groupBy("entry").agg(F.min("first").alias("lead"))
+        marked = stored(groups.join(leads, "entry").select("entry", "line_hash", (F.col("first") == F.col("lead")).alias("leads")), "line-leads")
+        staying = marked.groupBy("line_hash").agg(F.min("leads").alias("stays")).where("stays").select("line_hash")
+        settled = stored(marked.where("leads").join(staying, "line_hash", "left_semi").select("entry"), "settled-entries")
+        dropped = stored(marked.where("not leads").join(settled, "entry", "left_semi").select("line_hash").distinct(), "near-lines")
+        gone = gone.unionByName(dropped)
+        groups = groups.join(settled, "entry", "left_anti").join(dropped, "line_hash", "left_anti")
 
 
 def near_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """``line_hash`` and ``alike``, the smallest hash of its class, for lines
-    that have others one edit apart."""
+    """``line_hash`` of the lines that go because one a single edit apart stands
+    earlier and stays."""
     distinct = lines.where(F.col("size") >= MIN_NEAR_CHARS).groupBy("line_hash").agg(*(F.first(f"entry_{k}").alias(f"entry_{k}") for k in range(4)))
     listed = F.array(*(F.struct((F.lit(k < 2)).alias("own"), F.col(f"entry_{k}").alias("entry")) for k in range(4)))
     entries = distinct.select("line_hash", F.inline(listed))
@@ -97,27 +120,31 @@ def near_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     texts = maybe_in(corpus_lines(docs).select("line_hash", "line"), "line_hash", named)
     texts = stored(texts.dropDuplicates(["line_hash"]).join(named, "line_hash", "left_semi"), "line-texts")
     crowded = texts.join(shared.where(F.col("n") > MAX_PAIRED).select("line_hash").distinct(), "line_hash", "left_semi")
-    links = _paired(shared.where(F.col("n") <= MAX_PAIRED), texts).unionByName(_starred(crowded))
-    return connected_components(links).select(F.col("node").alias("line_hash"), F.col("component").alias("alike"))
+    groups, pairs = _grouped(crowded)
+    pairs = _paired(shared.where(F.col("n") <= MAX_PAIRED), texts).unionByName(pairs)
+    groups = stored(groups.unionByName(pairs.select(F.xxhash64("a", "b").alias("entry"), F.explode(F.array("a", "b")).alias("line_hash"))), "near-groups")
+    near = groups.select("line_hash").distinct()
+    firsts = maybe_in(lines, "line_hash", near).groupBy("line_hash").agg(F.min(F.struct("doc_id", "text_hash", "place")).alias("first"))
+    return later_lines(groups.join(firsts, "line_hash"))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """For each document with lines to drop, by ``doc_id`` and ``text_hash``:
     ``dropped``, their places in its text, counted from 0.
 
-    A line goes if it, or one a single edit apart, stands earlier: in a document
-    with a smaller id (null first), or further up in the same one.
+    A line goes if it stands earlier, or if one a single edit apart does that
+    itself stays: in a document with a smaller id (null first), or further up in
+    the same one.
     """
     lines = corpus_lines(docs).select("doc_id", "text_hash", "place", "line_hash", "size", *(c.alias(f"entry_{k}") for k, c in enumerate(_entries())))
     lines = stored(lines, "lines")
-    places = lines.select("doc_id", "text_hash", "place", "line_hash").join(near_lines(docs, lines), "line_hash", "left")
-    places = places.withColumn("alike", F.coalesce("alike", "line_hash"))
+    places = lines.select("doc_id", "text_hash", "place", "line_hash")
     place = F.struct("doc_id", "text_hash", "place")
-    first = places.groupBy("alike").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").drop("last")
-    return (
-        places.join(first, "alike").where(place != F.col("first"))
-        .groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("place")).alias("dropped"))
-    )
+    first = places.groupBy("line_hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").drop("last")
+    again = places.join(first, "line_hash").where(place != F.col("first")).drop("first")
+    near = near_lines(docs, lines)
+    near = maybe_in(places, "line_hash", near).join(near, "line_hash", "left_semi")
+    return again.unionByName(near).groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("place")).alias("dropped"))
 
 
 def drop_repeated_lines(docs: DataFrame, count_as: str = "n_dropped") -> DataFrame:
