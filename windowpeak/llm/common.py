@@ -33,6 +33,16 @@ def utf8_texts(column: pa.Array) -> list[bytes]:
     return [text or b"" for text in column.cast(pa.large_binary()).to_pylist()]
 
 
+# A-Z in lower case; of the other ASCII characters only letters and digits stay.
+_WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
+
+
+def plain_words(text: bytes) -> list[bytes]:
+    """The runs of ASCII letters, digits and all other characters beyond ASCII,
+    with A-Z in lower case."""
+    return text.translate(_WORD_BYTES).split()
+
+
 def map_texts(
     docs: DataFrame, columns: list[str], function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], added: str
 ) -> DataFrame:

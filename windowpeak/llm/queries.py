@@ -4,10 +4,26 @@ Parquet), works on all rows of its table, and returns a DataFrame."""
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windowpeak.llm import host_rules, langid, licenses, line_dedup, mixing, near_dedup, pieces, pii, quality, topk
+from windowpeak.llm import (
+    decontaminate,
+    host_rules,
+    langid,
+    licenses,
+    line_dedup,
+    manifest,
+    mixing,
+    near_dedup,
+    pieces,
+    pii,
+    quality,
+    ranked_search,
+    topk,
+)
 from windowpeak.llm.common import stored, table
 
 
@@ -75,3 +91,39 @@ def source_mix_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     text = F.col("text")
     docs = table(spark, tables_dir, "documents").select("doc_id", "source", "lang", mixing.form_topic(text).alias("topic"), mixing.token_count(text).alias("tokens"))
     return mixing.mix(stored(docs, "mix-documents"))
+
+
+def dataset_manifest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Merkle proof of every document, checked on a copy in which a fifth of
+    the documents have lost their capital letters."""
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    leaf = manifest.row_digest(*map(F.col, columns))
+    found = F.when(tampered, manifest.row_digest(*map(F.col, columns[:-1]), lowered)).otherwise(leaf)
+    leaves = table(spark, tables_dir, "documents").select("doc_id", "source", leaf.alias("leaf"), found.alias("found"))
+    proofs = manifest.proofs(leaves, "source", "doc_id")
+    folded = manifest.folded_root(F.col("row.found"), F.col("proof"))
+    return proofs.select("row.doc_id", "row.leaf", "subroot", "root", manifest.proof_digest(F.col("proof")).alias("proof_sha256"), folded.alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root")
+    )
+
+
+def ranked_search_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents most relevant to each benchmark text."""
+    return ranked_search.rank_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def benchmark_passages_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, how many of its words stand in benchmark passages,
+    and which benchmark texts these come from."""
+    found = decontaminate.find_passages(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), ["doc_id"])
+    n_hit = F.aggregate("found.spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"])
+    return found.select(
+        "row.doc_id",
+        "found.n_words",
+        n_hit.alias("n_hit"),
+        F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
