@@ -72,8 +72,9 @@ class Windows:
         for width, hashes in enumerate(window_hashes(words, self.longest), 1):
             if width not in self.hashes:
                 continue
-            places = np.flatnonzero(self.slots[width][self._slot(hashes)])
-            for at in places[np.isin(hashes[places], self.hashes[width])].tolist():
+            places, known = np.flatnonzero(self.slots[width][self._slot(hashes)]), self.hashes[width]
+            nearest = np.minimum(np.searchsorted(known, hashes[places]), len(known) - 1)
+            for at in places[known[nearest] == hashes[places]].tolist():
                 named = self.items.get(b" ".join(words[at : at + width]))
                 if named:
                     covered.append((at, at + width))
