@@ -4,6 +4,8 @@ what the stream wrote, read back."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,82 +13,65 @@ from windowpeak.operators.argmax import keyed_argmax
 from windowpeak.plans.jobs import JobOutput
 from windowpeak.plans.queries import DEFAULT_TOPIC, table
 from windowpeak.sources.files import read_peaks_table, upsert_peaks, write_peaks_table
-from windowpeak.sources.landing import land_batches
 from windowpeak.sources.topics import read_topic_stream
-from windowpeak.streaming import replay as R
-from windowpeak.streaming.panes_stream import pane_stream
+from windowpeak.streaming.replay import Replay
 from windowpeak.streaming.topic_job import run_topic_job
 from windowpeak.workspace import new_folder
 
 
-def _replay(spark: SparkSession, tables_dir: str, name: str, batches_per_trigger: int = 100):
+def _replay(spark: SparkSession, tables_dir: str, *outputs: str, **options) -> tuple[DataFrame, Replay]:
     archive = table(spark, tables_dir, "keyed_records")
-    replay = R.Replay(new_folder(spark, name), batches_per_trigger=batches_per_trigger)
-    R.prepare(archive, replay)
-    return archive, replay
+    return archive, Replay(spark, new_folder(spark, "replay"), outputs, **options)
 
 
 def replay_peak_stream_query(spark, tables_dir, batches_per_trigger: int = 100) -> DataFrame:
     """Replay keyed_records as a stream in batch order; drop rows whose window
     the watermark has passed; emit per-key 20 s peaks once per window."""
-    archive, replay = _replay(spark, tables_dir, "replay", batches_per_trigger)
-    R.land(archive, replay)
-    R.run(spark, replay, {"peaks": R.peaks_output})
-    return R.read_output(spark, replay, "peaks")
+    archive, replay = _replay(spark, tables_dir, "peaks", batches_per_trigger=batches_per_trigger)
+    replay.finish(archive)
+    return replay.peaks.results().drop("step")
 
 
 def late_records_dropped_query(spark, tables_dir, batches_per_trigger: int = 100) -> DataFrame:
     """The replay's side output: every row dropped as late."""
-    archive, replay = _replay(spark, tables_dir, "replay_late", batches_per_trigger)
-    R.land(archive, replay)
-    R.run(spark, replay, {"late": R.late_side_output}, finish=False)
-    return R.read_output(spark, replay, "late")
+    archive, replay = _replay(spark, tables_dir, "late", batches_per_trigger=batches_per_trigger)
+    replay.run(archive)
+    return replay.late_rows()
 
 
 def chained_peak_stream_query(
     spark, tables_dir, second: int | str = "1 minute", batches_per_trigger: int = 100
 ) -> DataFrame:
     """Both chained aggregations in one streaming query over the replay."""
-    archive, replay = _replay(spark, tables_dir, "replay_chained", batches_per_trigger)
-    R.land(archive, replay)
-    R.run(spark, replay, {"chained": R.chained_output(second)})
-    return R.read_output(spark, replay, "chained")
+    archive, replay = _replay(spark, tables_dir, "chained", second=second, batches_per_trigger=batches_per_trigger)
+    replay.finish(archive)
+    return replay.chained.results().drop("step")
 
 
 def late_repair_merge_query(spark, tables_dir, batches_per_trigger: int = 100) -> DataFrame:
     """Publish the replay's peaks as a table, then repair it in place with the
     rows the replay dropped as late."""
-    archive, replay = _replay(spark, tables_dir, "replay_repair", batches_per_trigger)
-    R.land(archive, replay)
-    R.run(spark, replay, {"peaks": R.peaks_output, "late": R.late_side_output})
-    published = replay.path("published")
-    write_peaks_table(R.read_output(spark, replay, "peaks"), published)
-    late = R.read_output(spark, replay, "late")
-    upsert_peaks(spark, published, keyed_argmax(late, 20_000))
+    archive, replay = _replay(spark, tables_dir, "peaks", "late", batches_per_trigger=batches_per_trigger)
+    replay.finish(archive)
+    published = f"{replay.folder}/published"
+    write_peaks_table(replay.peaks.results(), published)
+    upsert_peaks(spark, published, keyed_argmax(replay.late_rows(), 20_000))
     return read_peaks_table(spark, published)
 
 
 def restart_from_checkpoint_query(
     spark, tables_dir, k: int | None = None, batches_per_trigger: int = 100
 ) -> DataFrame:
-    """Run the replay over batches up to ``k`` and stop; land the rest and
-    restart from the checkpoint to the end of input. ``run`` tells which run
-    emitted each row. ``k`` defaults to the median batch id."""
-    archive, replay = _replay(spark, tables_dir, "replay_restart", batches_per_trigger)
+    """Run the replay over batches up to ``k`` and stop; restart it from its
+    saved progress and open windows, to the end of input. ``run`` tells which
+    run emitted each row. ``k`` defaults to the median batch id."""
+    archive, replay = _replay(spark, tables_dir, "peaks", batches_per_trigger=batches_per_trigger)
     if k is None:
         k = archive.agg(F.percentile_approx("batch_id", 0.5)).first()[0]
-    land_batches(archive.where(F.col("batch_id") <= k), replay.landing)
-    R.run(spark, replay, {"peaks": _tagged(1)}, finish=False)
-    land_batches(archive.where(F.col("batch_id") > k), replay.landing)
-    R.run(spark, replay, {"peaks": _tagged(2)}, finish=True)
-    return R.read_output(spark, replay, "peaks")
-
-
-def _tagged(run: int):
-    def build(spark, replay):
-        return R.peaks_output(spark, replay).withColumn("run", F.lit(run))
-
-    return build
+    steps = replay.run(archive, until=k)
+    restarted = replace(replay)
+    restarted.finish(archive)
+    return restarted.peaks.results().withColumn("run", F.when(F.col("step") < steps, 1).otherwise(2)).drop("step")
 
 
 def topic_source_query(spark, tables_dir, topic: str = DEFAULT_TOPIC) -> DataFrame:
@@ -133,7 +118,6 @@ def read_time_peak_stream_query(spark, tables_dir, topic: str = DEFAULT_TOPIC) -
 def count_panes_stream_query(spark, tables_dir, batches_per_trigger: int = 100) -> DataFrame:
     """Count panes on the replay stream: a per-key peak for every 10 accepted
     rows in a 20 s window, the rest emitted when the window closes."""
-    archive, replay = _replay(spark, tables_dir, "replay_panes", batches_per_trigger)
-    R.land(archive, replay)
-    R.run(spark, replay, {"panes": pane_stream})
-    return R.read_output(spark, replay, "panes")
+    archive, replay = _replay(spark, tables_dir, "panes", batches_per_trigger=batches_per_trigger)
+    replay.finish(archive)
+    return replay.panes.results().drop("step")
