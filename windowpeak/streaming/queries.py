@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from windowpeak.operators.argmax import keyed_argmax
 from windowpeak.plans.jobs import JobOutput
 from windowpeak.plans.queries import DEFAULT_TOPIC, table
+from windowpeak.sources.batches import for_each_batch
 from windowpeak.sources.files import read_peaks_table, upsert_peaks, write_peaks_table
 from windowpeak.sources.topics import read_topic_stream
+from windowpeak.streaming.live_job import LivePeakJob
 from windowpeak.streaming.replay import Replay
 from windowpeak.streaming.topic_job import run_topic_job
 from windowpeak.workspace import new_folder
@@ -74,6 +76,15 @@ def restart_from_checkpoint_query(
     return restarted.peaks.results().withColumn("run", F.when(F.col("step") < steps, 1).otherwise(2)).drop("step")
 
 
+def live_peak_job_query(spark, tables_dir, delay: int | str = "1 hour", batches_per_trigger: int = 100) -> DataFrame:
+    """The job as it runs on a live topic, for which keyed_records stands in:
+    the peaks published so far. Windows that records are not yet ``delay`` past
+    stay open. ``start_live_job`` runs the same steps on brokers."""
+    job = LivePeakJob(spark, JobOutput(new_folder(spark, "live_job")), delay=delay)
+    for_each_batch(table(spark, tables_dir, "keyed_records"), f"{job.out.folder}/checkpoint", job.step, batches_per_trigger)
+    return job.results()
+
+
 def topic_source_query(spark, tables_dir, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Read one topic as a stream of raw records into a table; the read
     positions are kept in the query's checkpoint."""
