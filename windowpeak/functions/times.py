@@ -22,19 +22,27 @@ _UNITS_MS = {
 }
 
 
-def duration_ms(size: int | str) -> int:
-    """Parse a window size such as ``20000``, ``"20 seconds"`` or ``"1h"`` to ms."""
-    if isinstance(size, int):
-        ms = size
+def delay_ms(delay: int | str) -> int:
+    """Parse a delay such as ``0``, ``"10 seconds"`` or ``"1h"`` to ms."""
+    if isinstance(delay, int):
+        ms = delay
     else:
-        m = re.fullmatch(r"\s*(\d+)\s*([a-zA-Z]+)\s*", str(size))
+        m = re.fullmatch(r"\s*(\d+)\s*([a-zA-Z]+)\s*", str(delay))
         unit = m.group(2).lower() if m else ""
         if unit not in _UNITS_MS and unit.endswith("s"):
             unit = unit[:-1]
         if not m or unit not in _UNITS_MS:
-            raise ValueError(f"cannot read window size {size!r}")
+            raise ValueError(f"cannot read duration {delay!r}")
         ms = int(m.group(1)) * _UNITS_MS[unit]
-    if ms <= 0:
+    if ms < 0:
+        raise ValueError(f"duration must not be negative, got {delay!r}")
+    return ms
+
+
+def duration_ms(size: int | str) -> int:
+    """Parse a window size such as ``20000``, ``"20 seconds"`` or ``"1h"`` to ms."""
+    ms = delay_ms(size)
+    if ms == 0:
         raise ValueError(f"window size must be positive, got {size!r}")
     return ms
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from windowpeak.functions.text import export_line
 from windowpeak.functions.times import epoch_ms
-from windowpeak.operators import argmax, lateness, offsets, panes, records
+from windowpeak.operators import argmax, lateness, offsets, panes, records, silence
 from windowpeak.operators.trace import stage_trace
 from windowpeak.plans.jobs import JobOutput, job_stage_counts, windowed_peak_job, with_lines
 from windowpeak.sources import files, topics
@@ -101,6 +101,17 @@ def arrival_time_peaks_query(spark, tables_dir) -> DataFrame:
     )
 
 
+def silent_keys_query(spark, tables_dir, longer_than: int | str = "1 day") -> DataFrame:
+    """Keys that sent nothing for more than a day, with the time and length of
+    each silence."""
+    return silence.silent_keys(table(spark, tables_dir, "keyed_records"), longer_than)
+
+
+def lateness_tradeoff_query(spark, tables_dir, delays=lateness.DELAYS) -> DataFrame:
+    """What each candidate watermark delay would cost the replay stream."""
+    return lateness.lateness_tradeoff(table(spark, tables_dir, "keyed_records"), delays)
+
+
 def peak_rollups_query(spark, tables_dir) -> DataFrame:
     """Peaks rolled up 20 s -> 1 min -> 1 h -> 1 day; each level is stored as
     its own table and all levels are returned together.

@@ -201,12 +201,14 @@ SELECT "window"."start" AS window_start, key,
 FROM partial_peaks
 """
 
-WINDOWED_TEXT_SINK_SQL = f"""
-SELECT (epoch_us(window_start) // 1000) AS window_start_ms,
-       CASE WHEN max_value IS NULL THEN 'KV{{' || coalesce(key, 'null') || ', null}}'
+# The export line of a published peak.
+RESULT_LINE_SQL = f"""CASE WHEN max_value IS NULL THEN 'KV{{' || coalesce(key, 'null') || ', null}}'
             ELSE 'KV{{' || coalesce(key, 'null') || ', (' || CAST(max_value AS VARCHAR) || ','
                  || strftime(make_timestamp((epoch_us(original_time) // 1000) * 1000), {_ISO}) || ')}}'
-       END AS line
+       END"""
+
+WINDOWED_TEXT_SINK_SQL = f"""
+SELECT (epoch_us(window_start) // 1000) AS window_start_ms, {RESULT_LINE_SQL} AS line
 FROM ({KEYED_ARGMAX_SQL})
 """
 
@@ -253,3 +255,31 @@ SELECT topic, make_timestamptz((t - t % 3600000) * 1000) AS hour, count(*) AS re
        max(deliveries) AS max_deliveries
 FROM per_record GROUP BY topic, t - t % 3600000
 """
+
+SILENT_KEYS_SQL = """
+WITH r AS (
+  SELECT key, epoch_us(event_time) // 1000 AS t FROM keyed_records WHERE event_time IS NOT NULL
+), g AS (
+  SELECT key, t, lead(t) OVER (PARTITION BY key ORDER BY t) AS following FROM r
+), s AS (
+  SELECT *, coalesce(following, (SELECT max(t) FROM r)) - t AS silent_ms FROM g
+)
+SELECT key, make_timestamptz(t * 1000) AS silent_from, make_timestamptz(following * 1000) AS silent_until, silent_ms
+FROM s WHERE silent_ms > 86400000
+"""
+
+# Every delay replays the archive on its own.
+LATENESS_TRADEOFF_SQL = f"""
+WITH {_REPLAY_MARKS},
+  d AS (SELECT unnest([0, 60000, 1200000, 21600000, 172800000]) AS delay_ms),
+  a AS (SELECT d.delay_ms, j.*, wm IS NULL OR ws + 20000 > wm - delay_ms AS accepted FROM j CROSS JOIN d),
+  p AS (
+    SELECT delay_ms, ws, key, bool_or(accepted) AS there,
+           max(value::HUGEINT * 1000000000000000 + t) AS peak,
+           max(value::HUGEINT * 1000000000000000 + t) FILTER (accepted) AS published,
+           count(*) FILTER (NOT accepted) AS dropped
+    FROM a GROUP BY ALL)
+SELECT delay_ms::BIGINT AS delay_ms, sum(dropped)::BIGINT AS dropped_rows, count(*) FILTER (NOT there) AS missing_peaks,
+       count(*) FILTER (there AND published IS DISTINCT FROM peak) AS wrong_peaks
+FROM p GROUP BY delay_ms
+"""

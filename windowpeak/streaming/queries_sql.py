@@ -9,6 +9,7 @@ from windowpeak.plans.queries_sql import (
     KEYED_ARGMAX_SQL,
     LATE_RECORDS_DROPPED_SQL,
     REPLAY_PEAKS_SQL,
+    RESULT_LINE_SQL,
     _peaks_sql,
 )
 
@@ -40,3 +41,11 @@ SELECT make_timestamptz(ws * 1000) AS window_start, key, pane, CAST(n AS INTEGER
        CASE WHEN value IS NULL THEN NULL ELSE make_timestamptz(t * 1000) END AS original_time
 FROM p WHERE rn = 1
 """
+
+# Rows that a delay of one hour accepts, in windows that the last record closes.
+_LIVE_ROWS = f"""
+WITH {_REPLAY_MARKS}
+SELECT key, value, t FROM j
+WHERE (wm IS NULL OR ws + 20000 > wm - 3600000) AND ws + 20000 <= (SELECT max(t) FROM r) - 3600000
+"""
+LIVE_PEAK_JOB_SQL = f"SELECT *, {RESULT_LINE_SQL} AS line FROM ({_peaks_sql(_LIVE_ROWS, 20_000)})"
