@@ -242,6 +242,17 @@ def merge_results(*results: DataFrame) -> DataFrame:
     )
 
 
+def merge_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """``merge_results`` of both, with the ``previous_value`` that was stored, and
+    whether the row is ``incoming``."""
+    codec = AbsolutePeakCode()
+    union = stored.select(*RESULT_COLUMNS, F.lit(False).alias("incoming")).unionByName(incoming.select(*RESULT_COLUMNS, F.lit(True).alias("incoming")))
+    code = codec.encode(F.col("max_value"), epoch_ms(F.col("original_time")))
+    previous = F.max(F.when(~F.col("incoming"), F.col("max_value"))).alias("previous_value")
+    merged = union.groupBy("window_start", "window_end", "key").agg(F.max(code).alias("code"), previous, F.max("incoming").alias("incoming"))
+    return merged.select(*_decode_absolute(codec), "previous_value", "incoming")
+
+
 ROLLUP_LEVELS = (("20s", "20 seconds"), ("1m", "1 minute"), ("1h", "1 hour"), ("1d", "1 day"))
 
 

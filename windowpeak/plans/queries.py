@@ -17,6 +17,7 @@ from windowpeak.functions.times import epoch_ms
 from windowpeak.operators import argmax, lateness, offsets, panes, records, silence
 from windowpeak.operators.trace import stage_trace
 from windowpeak.plans.jobs import JobOutput, job_stage_counts, windowed_peak_job, with_lines
+from windowpeak.plans.scheduled import ScheduledRuns
 from windowpeak.sources import files, topics
 from windowpeak.workspace import new_folder
 
@@ -247,6 +248,13 @@ def resume_group(spark, raw: DataFrame, commit_log: str, records_dir: str, group
     return read.select("topic", "partition", "offset", "key", "value", "timestamp")
 
 
+def scheduled_peak_run_query(spark, tables_dir, group: str = topics.CONSUMER_GROUP, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """One scheduled run of the job as a consumer group: the peaks that the
+    topic's unread records changed, as stored after the run."""
+    runs = ScheduledRuns(spark, new_folder(spark, "scheduled"), group, topic)
+    return runs.run(topic_archive(spark, tables_dir), table(spark, tables_dir, "committed_offsets"))
+
+
 # --- the job -----------------------------------------------------------------
 
 
