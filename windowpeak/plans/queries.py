@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from windowpeak.functions.text import export_line
 from windowpeak.functions.times import epoch_ms
-from windowpeak.operators import argmax, lateness, offsets, panes, records, silence
+from windowpeak.operators import argmax, audit, lateness, offsets, panes, records, silence
 from windowpeak.operators.trace import stage_trace
 from windowpeak.plans.jobs import JobOutput, job_stage_counts, windowed_peak_job, with_lines
 from windowpeak.plans.scheduled import ScheduledRuns
@@ -55,6 +55,19 @@ def topic_publish_query(spark, tables_dir, topic: str = DEFAULT_TOPIC) -> DataFr
     return spark.read.parquet(out)
 
 
+def migrate_legacy_topic_query(spark, tables_dir, source: str = "peak-input-v0", target: str = DEFAULT_TOPIC) -> DataFrame:
+    """The older producer's records, republished in the present wire format;
+    those that hold no 32-bit integer go to a quarantine table."""
+    out = new_folder(spark, "migrated")
+    topics.migrate_topic(topic_archive(spark, tables_dir), source, target, f"{out}/quarantine", path=f"{out}/records")
+    return spark.read.parquet(f"{out}/records")
+
+
+def archive_gaps_query(spark, tables_dir) -> DataFrame:
+    """The offsets that are missing from the raw topic archive."""
+    return audit.archive_gaps(topic_archive(spark, tables_dir))
+
+
 def duplicate_deliveries_query(spark, tables_dir) -> DataFrame:
     """How often the topic archive holds the same record more than once."""
     return records.duplicate_deliveries(topic_archive(spark, tables_dir))
@@ -135,6 +148,12 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def audit_stored_peaks_query(spark, tables_dir) -> DataFrame:
+    """Merged shard peaks that are missing, extra or different, measured by the
+    peaks of the record archive."""
+    return audit.audit_peaks(merge_partial_results_query(spark, tables_dir), keyed_argmax_query(spark, tables_dir))
+
+
 def peak_table_upsert_query(spark, tables_dir) -> DataFrame:
     """Merged shard peaks stored as a table, then upserted in place with the
     20 s peaks of keyed_records, keeping the larger peak."""
@@ -206,6 +225,16 @@ def late_share_by_key_query(spark, tables_dir) -> DataFrame:
     return lateness.late_share_by_key(table(spark, tables_dir, "keyed_records"))
 
 
+def load_text_exports_query(spark, tables_dir) -> DataFrame:
+    """The text files of all windows, read back into one typed peaks table; lines
+    that are no peak go to a quarantine table."""
+    out = new_folder(spark, "exports")
+    results = with_lines(keyed_argmax_query(spark, tables_dir))
+    files.write_windowed_text(results.select(epoch_ms(F.col("window_start")).alias("window_start_ms"), "line"), f"{out}/text")
+    files.load_exports(spark, f"{out}/text", f"{out}/peaks", f"{out}/quarantine", 20_000)
+    return spark.read.parquet(f"{out}/peaks")
+
+
 # --- offsets -----------------------------------------------------------------
 
 

@@ -283,3 +283,33 @@ SELECT delay_ms::BIGINT AS delay_ms, sum(dropped)::BIGINT AS dropped_rows, count
        count(*) FILTER (there AND published IS DISTINCT FROM peak) AS wrong_peaks
 FROM p GROUP BY delay_ms
 """
+
+ARCHIVE_GAPS_SQL = """
+WITH r AS (
+  SELECT DISTINCT topic, "partition", "offset", timestamp FROM topic_records
+), n AS (
+  SELECT *, lead("offset") OVER w AS following, lead(timestamp) OVER w AS time_after
+  FROM r WINDOW w AS (PARTITION BY topic, "partition" ORDER BY "offset")
+)
+SELECT topic, "partition", "offset" + 1 AS first_missing, following - 1 AS last_missing,
+       following - "offset" - 1 AS missing, timestamp AS time_before, time_after
+FROM n WHERE following > "offset" + 1
+"""
+
+AUDIT_STORED_PEAKS_SQL = f"""
+WITH s AS (SELECT *, true AS here FROM ({MERGE_PARTIAL_RESULTS_SQL})),
+  t AS (SELECT *, true AS here FROM ({KEYED_ARGMAX_SQL}))
+SELECT coalesce(s.window_start, t.window_start) AS window_start, coalesce(s.window_end, t.window_end) AS window_end,
+       coalesce(s.key, t.key) AS key,
+       CASE WHEN s.here IS NULL THEN 'missing' WHEN t.here IS NULL THEN 'extra' ELSE 'different' END AS status,
+       s.max_value AS stored_value, s.original_time AS stored_time, t.max_value AS true_value, t.original_time AS true_time
+FROM s FULL JOIN t ON s.window_start = t.window_start AND s.window_end = t.window_end AND s.key IS NOT DISTINCT FROM t.key
+WHERE s.here IS NULL OR t.here IS NULL OR s.max_value IS DISTINCT FROM t.max_value
+   OR s.original_time IS DISTINCT FROM t.original_time
+"""
+
+# Keys with a line break are split over several lines, which are no peaks.
+LOAD_TEXT_EXPORTS_SQL = f"""
+SELECT window_start, window_end, CASE WHEN key <> 'null' THEN key END AS key, max_value, original_time
+FROM ({KEYED_ARGMAX_SQL}) WHERE key IS NULL OR NOT regexp_matches(key, '[\n\r]')
+"""

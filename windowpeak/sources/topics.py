@@ -13,7 +13,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windowpeak.operators.records import RAW_COLUMNS, encode_records
+from windowpeak.operators.records import RAW_COLUMNS, encode_records, migrated_records
 
 RAW_SCHEMA = (
     "key binary, value binary, topic string, partition int, offset bigint, "
@@ -97,6 +97,20 @@ def publish(keyed: DataFrame, topic: str, brokers: str | None = None, path: str
     return encoded
 
 
+def migrate_topic(raw: DataFrame, source: str, target: str, quarantine: str, brokers: str | None = None, path: str | None = None) -> None:
+    """Republish the records of an older producer's topic in the present wire
+    format, to the live topic ``target`` or an archive at ``path``. Records that
+    cannot be converted go to the table ``quarantine``, with their raw payload."""
+    if not (brokers or path):
+        raise ValueError("give brokers for a live topic or path for an archive")
+    good, rejected = migrated_records(raw, source, target)
+    rejected.write.mode("overwrite").parquet(quarantine)
+    if brokers:
+        good.select("topic", "key", "value").write.format("kafka").option("kafka.bootstrap.servers", brokers).save()
+    else:
+        good.write.mode("append").parquet(path)
+
+
 def publish_stream(keyed: DataFrame, topic: str, brokers: str, checkpoint_location: str):
     """Publish a stream of typed rows to a live topic in the wire format; the
     checkpoint records which micro-batches were sent. Returns the running
