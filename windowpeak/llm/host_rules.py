@@ -21,6 +21,10 @@ SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 20
 WINDOW = 8
 MAX_REPEATED_PERCENT = 30
+# These failures count against a text's host only: symbols by word, and the share
+# of lines that stand earlier in the text.
+MAX_SYMBOLS_PERCENT = 30
+MAX_DUP_LINES_PERCENT = 30
 # A host is dropped if this share of its texts is expected to fail.
 MAX_HOST_RATE = 0.5
 
@@ -47,22 +51,23 @@ def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
     return int((np.cumsum(marks) > 0).sum())
 
 
-def text_measures(text: bytes) -> tuple[int, int, int, int, int]:
+def text_measures(text: bytes) -> tuple[int, ...]:
     words = text.split()
     letters = b"".join(words)
     lines = [line for line in text.split(b"\n") if line.strip()] if b"\n" in text else []
     return (
         len(words),
-        len(letters.decode()),
+        len(letters.decode(errors="replace")),
         len(text) - len(text.translate(None, SYMBOLS)),
         len(lines) - len(set(lines)),
         repeated_words(words),
+        len(lines),
     )
 
 
 def measure_texts(docs: DataFrame, columns: list[str]) -> DataFrame:
     """``columns`` and the measures of every whole text (null: no words)."""
-    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines"]
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,11 +99,15 @@ def host_verdicts(failures: DataFrame, host: str, failed: str, max_rate: float =
 
 def judge_by_host(docs: DataFrame, host: str, columns: list[str]) -> DataFrame:
     """``columns``, measures, ``base_failed`` (too short or repetitive),
-    ``host_rate`` and ``kept`` (neither the text nor its host fails)."""
+    ``host_rate`` and ``kept`` (neither the text nor its host fails). Many
+    symbols or repeated lines count against the host, but drop no text alone."""
     names = list(dict.fromkeys([*columns, host]))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    judged = stored(measure_texts(docs, names).withColumn("base_failed", failed), "measures")
-    verdicts = host_verdicts(judged, host, "base_failed").withColumnRenamed(host, "__host")
+    symbols = 100 * F.col("n_symbols") > MAX_SYMBOLS_PERCENT * F.col("n_words")
+    lines = 100 * F.col("n_dup_lines") > MAX_DUP_LINES_PERCENT * F.col("n_lines")
+    measured = measure_texts(docs, names).withColumn("base_failed", failed)
+    judged = stored(measured.withColumn("__failed", F.col("base_failed") | symbols | lines), "measures")
+    verdicts = host_verdicts(judged, host, "__failed").withColumnRenamed(host, "__host")
     return (
         judged.join(verdicts, F.col(host).eqNullSafe(F.col("__host")), "left")
         .withColumn("kept", ~F.col("base_failed") & ~F.col("host_dropped"))

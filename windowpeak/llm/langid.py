@@ -31,12 +31,33 @@ TRIGRAM_WEIGHT = 0.2
 # A host's own pages outweigh its domain's shares from so many pages on.
 PRIOR_PAGES = 20.0
 
-_MARKUP = re.compile(rb"(?is)<!--.*?-->|<(script|style)\b.*?</\1\s*>|<[^>]*>|&#?\w+;")
+# National endings that are no language code, by the language of most pages there.
+NATIONAL_ENDINGS = {"uk": "en", "us": "en", "au": "en", "nz": "en", "ie": "en", "at": "de", "mx": "es", "cl": "es", "co": "es", "br": "pt", "dk": "da", "se": "sv", "cz": "cs", "gr": "el", "jp": "ja", "kr": "ko", "cn": "zh"}
+
+_OPENED = re.compile(rb"(?i)<(?:(!--)|(script|style)\b)?")
+_CLOSED = {
+    b"!--": re.compile(rb"-->"), b"script": re.compile(rb"(?i)</script\s*+>"), b"style": re.compile(rb"(?i)</style\s*+>"), b"": re.compile(rb">"),
+}
+_ENTITY = re.compile(rb"&#?\w++;")
 
 
 def page_text(html: bytes) -> bytes:
-    """The text between the tags, without scripts, styles and comments."""
-    return _MARKUP.sub(b" ", html) if b"<" in html or b"&" in html else html
+    """The text between the tags, without scripts, styles and comments. One that
+    is never closed is a plain tag. Time grows with the length only: what was
+    not found once is not looked for again further on."""
+    kept, at, missing = [], 0, set()
+    while opened := _OPENED.search(html, at):
+        closed = None
+        for kind in ((opened[1] or opened[2] or b"").lower(), b""):
+            if closed is None and kind not in missing:
+                closed = _CLOSED[kind].search(html, opened.end() if kind else opened.start())
+                if closed is None:
+                    missing.add(kind)
+        if closed is None:
+            break
+        kept.append(html[at : opened.start()])
+        at = closed.end()
+    return _ENTITY.sub(b" ", b" ".join([*kept, html[at:]]))
 
 
 def trigrams(text: bytes) -> np.ndarray:
@@ -49,7 +70,7 @@ def fit_languages(texts: DataFrame, max_sample: int = MAX_SAMPLE) -> tuple[list[
     with known ``lang``: at most ``max_sample`` of each, picked by a hash."""
     known = texts.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     sizes = known.groupBy("lang").count()
-    # A first cut by share and then by count, so that no task sorts all texts.
+    # A cut by share, so that no task sorts all texts.
     cut = known.join(F.broadcast(sizes), "lang").where(
         F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.col("count") <= 1_000_000.0 * max_sample
     )
@@ -94,7 +115,9 @@ def address_language(url: Column, languages: list[str]) -> Column:
         F.regexp_extract(url, rf"(?i)^[^:]*://({codes})\.", 1),
         F.regexp_extract(url, rf"(?i)^[^:]*://[^/?#]*\.({codes})(?:[:/?#]|$)", 1),
     ]
-    return F.coalesce(*(F.when(f != "", F.lower(f)) for f in found))
+    ending = F.lower(F.regexp_extract(url, r"^[^:]*://[^/?#:]*\.([A-Za-z]{2})(?:[:/?#]|$)", 1))
+    national = [F.when(ending == e, lang) for e, lang in NATIONAL_ENDINGS.items() if lang in languages]
+    return F.coalesce(*(F.when(f != "", F.lower(f)) for f in found), *national)
 
 
 def declared_language(html: Column) -> Column:
@@ -122,8 +145,15 @@ def identify_languages(pages: DataFrame, languages: list[str], model: np.ndarray
     text), ``declared_lang``, ``address_lang``.
 
     A page without any evidence gets its host's most frequent language. Ties go
-    to the first language in alphabetical order.
+    to the first language in alphabetical order. Null counts as empty. Without
+    any ``languages`` no page has one.
     """
+    if not languages:
+        none = F.lit(None).cast("string")
+        return pages.select(
+            *columns, none.alias("lang"), none.cast("double").alias("confidence"), none.alias("text_lang"),
+            declared_language(F.col("html")).alias("declared_lang"), none.alias("address_lang"),
+        )
 
     def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -35,12 +35,13 @@ _BYTE = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 IDENTIFIER = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+(?:\x20[^\s0-9@]*+[0-9@]\S*+)*+"
 # Other identifiers have at least so many digits, or an at sign.
 MIN_DIGITS = 6
-ROUNDS = 3
 # A context needs so many known values and such a share of them, and a value
 # such a score, to count.
 MIN_SUPPORT = 3
 MIN_SHARE = 0.5
-MIN_SCORE = 0.8
+MIN_SCORE = 0.6
+# Matches of a text that are located together.
+BLOCK = 256
 
 
 def _digits(value: Column) -> Column:
@@ -67,13 +68,14 @@ def _may_hold(kind: str, text: Column) -> Column:
 def _located(text: Column, pattern: str, item: Callable[[Column, Column, Column, Column], Column], keep: Callable[[Column], Column], kind: str) -> Column:
     """The matches of ``pattern`` that ``keep`` accepts, as an array of
     ``item(start, match, text before, text after)`` of SQL type ``kind``.
-    Starts count characters from 0."""
+    Starts count characters from 0. Matches are added up in blocks, as each
+    addition copies what its block has so far."""
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.split(text, pattern, -1)
     parts = F.arrays_zip(
         matches.alias("match"), F.slice(between, F.lit(1), F.size(matches)).alias("before"), F.slice(between, F.lit(2), F.size(matches)).alias("after")
     )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{kind}>").alias("found"))
+    none = F.array().cast(f"array<{kind}>").alias("found")
 
     def add(so_far: Column, part: Column) -> Column:
         match, before, after = (part.getField(n) for n in ("match", "before", "after"))
@@ -81,7 +83,13 @@ def _located(text: Column, pattern: str, item: Callable[[Column, Column, Column,
         more = F.concat(so_far["found"], F.array(item(begin, match, before, after).cast(kind)))
         return F.struct((begin + F.length(match)).alias("at"), F.when(keep(match), more).otherwise(so_far["found"]).alias("found"))
 
-    return F.aggregate(parts, start, add, lambda so_far: so_far["found"])
+    def add_block(so_far: Column, number: Column) -> Column:
+        located = F.aggregate(F.slice(parts, number * BLOCK + 1, F.lit(BLOCK)), F.struct(so_far["at"].alias("at"), none), add)
+        joined = F.transform(F.array(located), lambda block: F.struct(block["at"].alias("at"), F.concat(so_far["found"], block["found"]).alias("found")))
+        return joined[0]
+
+    blocks = F.sequence(F.lit(0), F.floor(F.greatest(F.size(parts) - 1, F.lit(0)) / BLOCK).cast("int"))
+    return F.aggregate(blocks, F.struct(F.lit(0).alias("at"), none), add_block, lambda so_far: so_far["found"])
 
 
 _SPAN = "struct<kind:int,start:int,end:int>"
@@ -123,13 +131,14 @@ def form_of(value: Column) -> Column:
     return F.coalesce(*(F.when(is_valid(kind, match) & (match != ""), n) for n, kind in enumerate(KINDS) for match in [F.regexp_extract(value, PATTERNS[kind], 0)]))
 
 
-def learned_values(places: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def learned_values(places: DataFrame) -> DataFrame:
     """``value`` and ``kind`` of identifiers without a known form that their
     contexts give away. ``places`` has ``value``, ``context``, ``form`` and
     ``place``, which is the same for the contexts of one place.
 
     A place is as good as its best context, and a value's score is the mean of
-    all its places: being frequent makes no value more likely.
+    all its places: being frequent makes no value more likely. Passes go on
+    until one finds no further value.
     """
     links = places.select("value", "context", "form").distinct()
     sizes = links.groupBy("context").agg(F.count("*").alias("n")).where(F.col("n") > MIN_SUPPORT)
@@ -138,8 +147,8 @@ def learned_values(places: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     unknown = links.where("form is null")
     standing = stored(places.select("value", "place", "context").distinct().join(unknown.select("value").distinct(), "value", "left_semi"), "places")
     totals = stored(standing.groupBy("value").agg(F.count_distinct("place").alias("places")), "place-counts")
-    learned = None
-    for _ in range(rounds):
+    learned, n_learned = None, -1
+    while True:
         known = seeds
         if learned is not None:
             more = unknown.join(learned, "value").groupBy("context", "n", "kind").agg(F.sum("score").alias("known"))
@@ -151,7 +160,9 @@ def learned_values(places: DataFrame, rounds: int = ROUNDS) -> DataFrame:
         best = by_kind.groupBy("value").agg(F.max(F.struct("score", (-F.col("kind")).alias("kind"))).alias("best"))
         best = best.select("value", (-F.col("best.kind")).cast("int").alias("kind"), "best.score")
         learned = stored(best.where(F.col("score") >= MIN_SCORE), "learned")
-    return learned.select("value", "kind")
+        before, n_learned = n_learned, learned.count()
+        if n_learned <= max(before, 0):
+            return learned.select("value", "kind")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

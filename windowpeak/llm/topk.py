@@ -10,6 +10,7 @@ dense array of scores. Each pair of blocks passes on only its best few.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -75,6 +76,11 @@ def accumulate(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return scores
 
 
+def _digest(weights: np.ndarray) -> int:
+    """A number for a vector, the same in every process."""
+    return int.from_bytes(blake2b(weights.tobytes(), digest_size=8).digest(), "big", signed=True)
+
+
 def best_places(scores: np.ndarray, k: int) -> np.ndarray:
     """The places of the k largest scores, ties to the earlier place."""
     if len(scores) > k:
@@ -115,7 +121,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, vector_id: str = "v
                 places, n = np.concatenate([p for _, p, _ in found]), [len(p) for _, p, _ in found]
                 yield pa.record_batch({
                     "query_id": pa.array(np.repeat(q_ids, n)),
-                    "query": pa.array(np.repeat([hash(w.tobytes()) for w in q], n)),
+                    "query": pa.array(np.repeat([_digest(w) for w in q], n)),
                     "own": pa.array(np.repeat(own, n)),
                     "vec_id": pa.array(ids[places]),
                     "score": pa.array(np.concatenate([row[p] for _, p, row in found]).astype(np.int64)),
