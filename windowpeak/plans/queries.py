@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from windowpeak.functions.text import export_line
 from windowpeak.functions.times import epoch_ms
-from windowpeak.operators import argmax, audit, lateness, offsets, panes, records, silence
+from windowpeak.operators import argmax, audit, keys, lateness, offsets, panes, records, silence
 from windowpeak.operators.trace import stage_trace
 from windowpeak.plans.jobs import JobOutput, job_stage_counts, windowed_peak_job, with_lines
 from windowpeak.plans.scheduled import ScheduledRuns
@@ -68,6 +68,16 @@ def archive_gaps_query(spark, tables_dir) -> DataFrame:
     return audit.archive_gaps(topic_archive(spark, tables_dir))
 
 
+def partition_forecast_query(spark, tables_dir, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """How one topic's records would spread over 2, 4, 8 and 24 partitions."""
+    return keys.partition_forecast(records.select_topic(topic_archive(spark, tables_dir), topic))
+
+
+def key_spellings_query(spark, tables_dir) -> DataFrame:
+    """Keys that differ only in case, outer white space or Unicode form."""
+    return keys.key_spellings(table(spark, tables_dir, "keyed_records"))
+
+
 def duplicate_deliveries_query(spark, tables_dir) -> DataFrame:
     """How often the topic archive holds the same record more than once."""
     return records.duplicate_deliveries(topic_archive(spark, tables_dir))
@@ -287,11 +297,13 @@ def scheduled_peak_run_query(spark, tables_dir, group: str = topics.CONSUMER_GRO
 # --- the job -----------------------------------------------------------------
 
 
-def windowed_peak_job_query(spark, tables_dir, topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """The project's job on the stored topic: decode, stamp, peaks twice,
-    trace both stages, one text file per window."""
+def windowed_peak_job_query(spark, tables_dir, topic: str = DEFAULT_TOPIC, brokers: str | None = None) -> DataFrame:
+    """The project's job on a stored topic: decode, stamp, peaks twice, trace
+    both stages, one text file per window. With ``brokers`` it reads what the
+    live topic holds now, in place of the archive."""
     out = JobOutput(new_folder(spark, "job"))
-    return windowed_peak_job(spark, topic_archive(spark, tables_dir), out, topic)
+    raw = topics.read_topic(spark, topic, brokers) if brokers else topic_archive(spark, tables_dir)
+    return windowed_peak_job(spark, raw, out, topic)
 
 
 def stage_counts_query(spark, tables_dir, topic: str = DEFAULT_TOPIC) -> DataFrame:

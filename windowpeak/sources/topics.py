@@ -47,6 +47,12 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMA).parquet(path)
 
 
+def read_topic(spark: SparkSession, topic: str, brokers: str) -> DataFrame:
+    """All records that a live topic holds now, as a table."""
+    options = {**kafka_source_options(brokers, topic), "startingOffsets": "earliest"}
+    return spark.read.format("kafka").options(**options).load().select(RAW_COLUMNS)
+
+
 def read_topic_stream(
     spark: SparkSession,
     topic: str,
