@@ -34,3 +34,19 @@ def test_late_split_broadcasts_batch_watermarks(spark, small_tables):
     text = plan(lateness.drop_late_records(rows))
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
     assert "SortMergeJoin" not in text
+
+
+def test_running_watermark_has_no_window_without_partitions(spark):
+    """Ids far apart, below zero and in one block; times that fall and rise."""
+    ids = [-(1 << 40), -5000, -1, 0, 1, 2, 4095, 4096, 4097, 9000, 1 << 30, (1 << 30) + 1, 1 << 50]
+    times = [5, None, 3, 9, 2, 9, 11, 4, 12, 1, 30, 2, 7]
+    rows = spark.createDataFrame(list(zip(ids, times, strict=True)) + [(0, 1), (None, 99)], "batch_id long, ms long")
+    marks = lateness.batch_watermarks(rows.selectExpr("batch_id", "timestamp_millis(ms) event_time"), lateness=2)
+    assert "SinglePartition" not in plan(marks)
+    found = {r.batch_id: (r.earlier_max_ms, r.seen_max_ms, r.watermark_ms) for r in marks.collect()}
+    expected = {}
+    for at, i in enumerate(ids):
+        earlier = max((t for t in times[:at] if t is not None), default=None)
+        seen = max((t for t in times[: at + 1] if t is not None), default=None)
+        expected[i] = (earlier, seen, None if earlier is None else earlier - 2)
+    assert found == expected
