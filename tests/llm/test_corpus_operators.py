@@ -215,6 +215,50 @@ def test_crowded_lines_take_the_way_without_pairs(spark):
     assert found == {500, 501}
 
 
+def one_edit_apart(a, b):
+    """Whether one character replaced, added or removed turns ``a`` into ``b``."""
+    if len(a) > len(b):
+        a, b = b, a
+    same = next((at for at, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), len(a))
+    return a != b and len(b) - len(a) < 2 and a[same + (len(a) == len(b)) :] == b[same + 1 :]
+
+
+@pytest.mark.parametrize("max_paired", [50, 0])
+def test_dropped_lines_equal_a_comparison_of_all_pairs(spark, monkeypatch, max_paired):
+    monkeypatch.setattr(line_dedup, "MAX_PAIRED", max_paired)
+    pick = random.Random(3)
+    bases = ["aé😀b" * 7, "a" * 30, "one line of a made-up text, again", "short", " "]
+    def edited(line):
+        for _ in range(pick.choice([0, 1, 1, 2])):
+            at = pick.randrange(max(1, len(line)))
+            line = line[:at] + pick.choice(["", "a", "😀", "a" + line[at : at + 1]]) + line[at + 1 :]
+        return line
+    texts = [(i, "\n".join(edited(pick.choice(bases)) for _ in range(4))) for i in range(40)]
+    kept, expected = [], {}
+    for i, text in texts:
+        for place, line in enumerate(text.split("\n")):
+            if not line.strip(" "):
+                continue
+            near = len(line) >= line_dedup.MIN_NEAR_CHARS and any(one_edit_apart(line, k) for k in kept if len(k) >= line_dedup.MIN_NEAR_CHARS)
+            if near or line in kept:
+                expected.setdefault(i, []).append(place)
+            else:
+                kept.append(line)
+    docs = documents(spark, texts)
+    assert {r.doc_id: r.dropped for r in line_dedup.repeated_lines(docs).collect()} == expected
+    left = {i: "\n".join(line for at, line in enumerate(text.split("\n")) if at not in expected.get(i, [])) for i, text in texts}
+    assert {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()} == left
+
+
+def test_long_lines_that_crowd_an_entry(spark):
+    """Texts without line breaks: 60 lines of 50,000 characters, alike in their
+    second half, and one of them again with a character less."""
+    end = " ".join(words(1, 5000))[:25_000]
+    texts = [(i, " ".join(words(i + 2, 6000))[:25_000] + end) for i in range(60)]
+    texts.append((99, texts[7][1][:300] + texts[7][1][301:]))
+    assert [r.doc_id for r in line_dedup.repeated_lines(documents(spark, texts)).collect()] == [99]
+
+
 def test_mix_reaches_its_targets(spark):
     rows = [(i, "a" if i % 3 else "b", "en" if i % 5 else "de", "x", 10) for i in range(4000)] + [(9999, None, "en", "x", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, topic string, tokens long")

@@ -17,7 +17,7 @@ lines that change step by step do not all go with the first.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windowpeak.llm.common import maybe_in, stored, text_or_empty
@@ -72,17 +72,34 @@ def _paired(shared: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _grouped(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Lines one edit apart, found without comparing pairs: groups (``entry``,
-    ``line_hash``) of lines that are all near each other, and single pairs."""
-    line, size = F.col("line"), F.length("line")
-    without = lambda at: F.concat(F.substr(line, F.lit(1), at), F.substr(line, at + 2))
-    places = F.sequence(F.lit(0), size - 1)
+    ``line_hash``) of lines that are all near each other, and single pairs.
+
+    A line's code combines one hash for each character and its place, so the
+    code of what is left without one character follows from running codes, and
+    the work grows with the length of a line, not with its square.
+    """
+    line = Window.partitionBy("line_hash")
+    before = line.orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    placed = texts.select("line_hash", F.length("line").alias("size"), F.posexplode(F.split("line", "")).alias("at", "char"))
+    # A character's hash where it stands, and one place further to the left.
+    placed = placed.select("line_hash", "size", "at", F.xxhash64("at", "char").alias("here"), F.xxhash64(F.col("at") - 1, "char").alias("moved"))
+    coded = placed.select(
+        "line_hash",
+        "size",
+        "at",
+        "here",
+        F.bit_xor("here").over(line).alias("whole"),
+        F.bit_xor("moved").over(line).bitwiseXOR(F.col("moved")).alias("others_moved"),
+        F.coalesce(F.bit_xor(F.col("here").bitwiseXOR(F.col("moved"))).over(before), F.lit(0)).alias("not_moved"),
+    )
+    coded = stored(coded, "line-codes")
     # Lines of one length that differ in one place share the rest around it.
-    replaced = texts.select("line_hash", F.explode(F.transform(places, lambda at: F.xxhash64(at, without(at)))).alias("entry"))
+    replaced = coded.select("line_hash", F.xxhash64("size", "at", F.col("whole").bitwiseXOR(F.col("here"))).alias("entry"))
     shared = replaced.groupBy("entry").agg(F.min("line_hash").alias("a"), F.max("line_hash").alias("b")).where("a <> b")
     # A line with one character more gives the shorter line when that goes.
-    removed = texts.select(F.col("line_hash").alias("b"), F.explode(F.array_distinct(F.transform(places, lambda at: F.xxhash64(without(at))))).alias("a"))
-    removed = removed.join(texts.select(F.col("line_hash").alias("a")), "a", "left_semi")
-    return replaced.join(shared.select("entry"), "entry").select("entry", "line_hash"), removed.where("a <> b").select("a", "b")
+    removed = coded.select(F.col("line_hash").alias("b"), F.xxhash64(F.col("size") - 1, F.col("others_moved").bitwiseXOR(F.col("not_moved"))).alias("code"))
+    shorter = coded.where("at = 0").select(F.col("line_hash").alias("a"), F.xxhash64("size", "whole").alias("code"))
+    return replaced.join(shared.select("entry"), "entry").select("entry", "line_hash"), removed.join(shorter, "code").select("a", "b").distinct()
 
 
 def later_lines(groups: DataFrame) -> DataFrame:
@@ -140,11 +157,23 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = stored(lines, "lines")
     places = lines.select("doc_id", "text_hash", "place", "line_hash")
     place = F.struct("doc_id", "text_hash", "place")
-    first = places.groupBy("line_hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").drop("last")
-    again = places.join(first, "line_hash").where(place != F.col("first")).drop("first")
-    near = near_lines(docs, lines)
-    near = maybe_in(places, "line_hash", near).join(near, "line_hash", "left_semi")
-    return again.unionByName(near).groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("place")).alias("dropped"))
+    repeated = places.groupBy("line_hash").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("n")).where("first <> last").drop("last")
+    near = near_lines(docs, lines).withColumn("near", F.lit(True))
+    going = stored(repeated.join(near, "line_hash", "full"), "going-lines")
+    found = _with_common_apart(places, going).where(F.col("near") | (place != F.col("first")))
+    return found.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("place")).alias("dropped"))
+
+
+def _with_common_apart(places: DataFrame, going: DataFrame) -> DataFrame:
+    """``places`` joined to ``going`` by line. A line with more places than a
+    task's fair share of them would crowd one task. There are fewer such lines
+    than tasks, so they are broadcast, and their places stay where they are."""
+    tasks = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = (going.agg(F.sum("n")).first()[0] or 0) / tasks
+    often = F.coalesce("n", F.lit(1)) > share
+    common = F.broadcast(going.where(often & (F.col("n") > 1)))
+    others = maybe_in(places, "line_hash", going).join(common, "line_hash", "left_anti")
+    return places.join(common, "line_hash").unionByName(others.join(going, "line_hash"))
 
 
 def drop_repeated_lines(docs: DataFrame, count_as: str = "n_dropped") -> DataFrame:
@@ -152,8 +181,10 @@ def drop_repeated_lines(docs: DataFrame, count_as: str = "n_dropped") -> DataFra
     ``count_as``. Null texts stay null; a text may end up empty."""
     dropped = repeated_lines(docs).select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"), F.col("dropped").alias("__dropped"))
     here = F.xxhash64(text_or_empty()) == F.col("__hash")
-    kept = F.filter(F.split("text", "\n"), lambda _, at: ~F.array_contains("__dropped", at))
-    columns = [F.when(F.col("__dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text") if c == "text" else F.col(c) for c in docs.columns]
+    places = lambda lines: F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "__dropped")
+    # The outer array of one holds the lines, so that they are split only once.
+    kept = F.transform(F.array(F.split("text", "\n")), lambda lines: F.array_join(F.transform(places(lines), lambda at: F.get(lines, at)), "\n"))[0]
+    columns = [F.when(F.col("__dropped").isNull(), F.col("text")).otherwise(kept).alias("text") if c == "text" else F.col(c) for c in docs.columns]
     return docs.join(dropped, here & F.col("doc_id").eqNullSafe(F.col("__id")), "left").select(
         *columns, F.coalesce(F.size("__dropped"), F.lit(0)).alias(count_as)
     )
