@@ -215,6 +215,41 @@ def test_crowded_lines_take_the_way_without_pairs(spark):
     assert found == {500, 501}
 
 
+BSD_3 = """Copyright (c) 2020, Made-Up Holder
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+   disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+   disclaimer in the documentation and/or other materials provided with the distribution.
+3. Neither the name of the Made-Up Holder nor the names of its contributors may be used to endorse or promote products
+   derived from this software without specific prior written permission."""
+
+
+def test_whole_licence_texts_and_notices(spark):
+    texts = {
+        1: (BSD_3, "bsd,bsd-3"),
+        2: (BSD_3.replace("endorse or promote", "advertise"), "bsd"),
+        3: ("Licensed under the GNU General Public License v3.0", "gpl"),
+        4: ("This small tool is licensed under the terms of the GNU Lesser General Public License, version 2.1 or later", "lgpl"),
+        5: ("It is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation", "agpl"),
+        6: ("Licensed under the GNU Public License", ""),
+        7: ("Distributed under the Boost Software License, Version 1.0.", "boost"),
+    }
+    found = by_id(licenses.scan_licenses(documents(spark, [(i, text) for i, (text, _) in texts.items()]), ["doc_id"]))
+    assert {i: r.labels for i, r in found.items()} == {i: labels for i, (_, labels) in texts.items()}
+    # All but the copyright line and the number of the third condition.
+    assert found[1].score == pytest.approx(1 - 7 / found[1].n_words) and found[4].score == 1
+
+
+def test_goals_that_contradict_each_other_are_reported(spark):
+    cells = spark.createDataFrame([("a", "en", "x", 100), ("b", "de", "x", 100)], "source string, lang string, topic string, tokens long")
+    goal = lambda values: spark.createDataFrame(list(values.items()), "__value string, __goal double")
+    goals = {"source": goal({"a": 10.0, "b": 50.0}), "lang": goal({"en": 50.0, "de": 10.0})}
+    with pytest.warns(UserWarning, match="off its goal"):
+        mixing.rake(cells, goals)
+
+
 def one_edit_apart(a, b):
     """Whether one character replaced, added or removed turns ``a`` into ``b``."""
     if len(a) > len(b):

@@ -33,22 +33,53 @@ NOTICES = {
         without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies
         of the software and to permit persons to whom the software is furnished to do so subject to the
         following conditions the above copyright notice and this permission notice [[including the next
-        paragraph]] shall be included in all copies or substantial portions of the software""",
+        paragraph]] shall be included in all copies or substantial portions of the software [[the software is
+        provided as is without warranty of any kind express or implied including but not limited to the warranties
+        of merchantability fitness for a particular purpose and noninfringement in no event shall the authors or
+        copyright holders be liable for any claim damages or other liability whether in an action of contract tort
+        or otherwise arising from out of or in connection with the software or the use or other dealings in the
+        software]]""",
     ],
     "apache-2": [
         "licensed under the apache license version 2 0 [[the license]]",
         "[[you may]] obtain a copy of the license at [[http]] [[https]] www apache org licenses license 2 0",
     ],
     "gpl": [
-        """[[this]] {4} is licensed under the gnu general public license [[v]] [[version]] [[2]] [[3]]
-        [[or]] [[any]] [[later]]""",
+        """[[this {4}]] [[is]] licensed under the [[terms of the]] gnu general public license [[v]] [[version]] [[2]]
+        [[3]] [[0]] [[or]] [[any]] [[later]] [[version]]""",
         """is free software you can redistribute it and or modify it under the terms of the gnu general public
         license as published by the free software foundation""",
     ],
+    "lgpl": [
+        """[[this {4}]] [[is]] licensed under the [[terms of the]] gnu lesser general public license [[v]] [[version]]
+        [[2]] [[2 1]] [[3]] [[0]] [[or]] [[any]] [[later]] [[version]]""",
+        """is free software you can redistribute it and or modify it under the terms of the gnu lesser general public
+        license as published by the free software foundation""",
+    ],
+    "agpl": [
+        """[[this {4}]] [[is]] licensed under the [[terms of the]] gnu affero general public license [[v]] [[version]]
+        [[3]] [[0]] [[or]] [[any]] [[later]] [[version]]""",
+        """is free software you can redistribute it and or modify it under the terms of the gnu affero general public
+        license as published by the free software foundation""",
+    ],
     "bsd": [
         """redistribution and use in source and binary forms with or without modification are permitted
-        provided that the following conditions are met""",
+        provided that the following conditions are met [[[[1]] redistributions of source code must retain the above
+        copyright notice this list of conditions and the following disclaimer [[2]] redistributions in binary form
+        must reproduce the above copyright notice this list of conditions and the following disclaimer in the
+        documentation and or other materials provided with the distribution]]""",
+    ],
+    "bsd-3": [
+        """neither the name of {12} nor the names of its contributors may be used to endorse or promote products
+        derived from this software without specific prior written permission""",
+    ],
+    "zlib": [
+        """this software is provided as is without any express or implied warranty in no event will the authors be
+        held liable for any damages arising from the use of this software""",
     ],
+    "boost": ["distributed under the boost software license version 1 0"],
+    "epl-2": ["made available under the terms of the eclipse public license [[v]] [[version]] 2 0"],
+    "unlicense": ["this is free and unencumbered software released into the public domain"],
     "isc": [
         """permission to use copy modify and or distribute this software for any purpose with or without fee is
         hereby granted provided that the above copyright notice and this permission notice appear in all copies""",
@@ -57,6 +88,7 @@ NOTICES = {
         "[[this]] {4} subject to the terms of the mozilla public license v 2 0",
     ],
     "cc-by-nc": ["[[licensed under]] [[a]] cc by nc [[sa]] [[nd]] [[4 0]] [[3 0]]", "creative commons attribution noncommercial {3} license"],
+    "cc-by-sa": ["licensed under [[a]] cc by sa [[4 0]] [[3 0]]", "creative commons attribution sharealike {2} [[international]] license"],
     "cc-by": ["licensed under [[a]] cc by 4 0", "creative commons attribution {2} international license"],
 }
 

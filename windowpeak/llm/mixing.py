@@ -9,6 +9,8 @@ tokens over its actual ones are its sampling probability.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ MAX_SHORT = 0.05
 # Raking ends when a round moves no cell by more than this part.
 PRECISION = 0.001
 MAX_ROUNDS = 30
+# A goal missed by more than this part is reported.
+MAX_MISSED = 0.02
 MAX_CELLS_BROADCAST = 100_000
 
 
@@ -88,14 +92,15 @@ def rake(cells: DataFrame, goals: dict[str, DataFrame]) -> DataFrame:
     """``cells`` with ``share``, the tokens to keep of each, never more than it
     has. Cells that would need more are kept whole, and the others of their
     margins are scaled to what is left of the goals. A value without a goal
-    keeps nothing."""
+    keeps nothing. If a goal is missed by more than ``MAX_MISSED``, as when goals
+    contradict each other, there is a warning."""
     # A weight above a cell's tokens stands for the whole cell.
     raked = cells.withColumn("weight", F.col("tokens").cast("double"))
     for margin, goal in goals.items():
         raked = raked.join(goal.withColumnRenamed("__goal", f"__{margin}"), F.col(margin).eqNullSafe(F.col("__value")), "left").drop("__value")
     share, whole = F.least("weight", F.col("tokens").cast("double")), F.col("weight") >= F.col("tokens")
     for _ in range(MAX_ROUNDS):
-        raked = raked.withColumn("before", share)
+        raked = raked.withColumn("before", share).withColumn("missed", F.lit(0.0))
         for margin in goals:
             sums = raked.groupBy(F.col(margin).alias("__value")).agg(
                 F.sum(share).alias("__sum"), F.sum(F.when(whole, 0.0).otherwise(F.col("weight"))).alias("__open")
@@ -105,13 +110,16 @@ def rake(cells: DataFrame, goals: dict[str, DataFrame]) -> DataFrame:
             factor = F.when((more > 0) & (F.col("__open") > 0), 1 + more / F.col("__open")).when(more < 0, goal / F.col("__sum")).otherwise(1.0)
             raked = (
                 raked.join(sums, F.col(margin).eqNullSafe(F.col("__value")))
+                .withColumn("missed", F.greatest("missed", F.abs(more) / F.greatest(goal, F.lit(1e-12))))
                 .withColumn("weight", F.col("weight") * factor)
                 .drop("__value", "__sum", "__open")
             )
         raked = stored(raked, "raked")
-        moved = raked.agg(F.max(F.abs(share - F.col("before")) / F.greatest(share, F.lit(1e-12)))).first()[0]
+        moved, missed = raked.agg(F.max(F.abs(share - F.col("before")) / F.greatest(share, F.lit(1e-12))), F.max("missed")).first()
         if moved is None or moved <= PRECISION:
             break
+    if missed is not None and missed > MAX_MISSED:
+        warnings.warn(f"source mix: a value is {missed:.1%} off its goal, as the goals can't all hold at once or need more rounds", stacklevel=2)
     return raked.select(*cells.columns, share.alias("share"))
 
 
