@@ -64,6 +64,14 @@ def test_topic_source_keeps_raw_rows(spark, archive_dir):
     assert_same(spark_rows(got), spark_rows(expected))
 
 
+def test_topic_source_reads_a_table_stored_as_a_folder(spark, archive_dir):
+    folder = tempfile.mkdtemp(prefix="topic-parts-")
+    raw = read_archive(spark, f"{archive_dir}/topic_records.parquet")
+    raw.repartition(3).write.parquet(f"{folder}/topic_records.parquet")
+    raw.write.parquet(f"{folder}/other_records.parquet")
+    assert_same(spark_rows(topic_source_query(spark, folder)), spark_rows(raw.where(F.col("topic") == "peak-input")))
+
+
 def _decoded(archive_dir):
     import re
 

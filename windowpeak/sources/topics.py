@@ -8,8 +8,6 @@ table or replayed as a stream. The connector is a deployment dependency
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,9 +77,9 @@ def read_topic_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if archive_path.endswith(".parquet"):
-        folder, name = posixpath.split(archive_path)
-        reader = reader.option("pathGlobFilter", name)
-        archive_path = folder
+        # A stream takes a single file only by a pattern; this one fits no other
+        # name, and a table stored as a folder of files as well.
+        archive_path = f"{archive_path[:-1]}[t]"
     return reader.parquet(archive_path).where(F.col("topic") == F.lit(topic)).select(RAW_COLUMNS)
 
 
