@@ -56,6 +56,16 @@ def test_stream_equals_stored_job(spark, archive_dir):
     }
 
 
+def test_stored_job_keeps_no_uncompressed_copy(spark, archive_dir):
+    raw = read_archive(spark, f"{archive_dir}/topic_records.parquet")
+    plan = windowed_peak_job(spark, raw, JobOutput(tempfile.mkdtemp(prefix="job-")), "peak-input")
+    copies = spark.sparkContext._jsc.sc().getCheckpointDir()
+    before = {f for _, _, files in os.walk(copies.get().removeprefix("file:")) for f in files} if copies.isDefined() else set()
+    windowed_peak_job(spark, raw, JobOutput(tempfile.mkdtemp(prefix="job-")), "peak-input")
+    after = {f for _, _, files in os.walk(copies.get().removeprefix("file:")) for f in files} if copies.isDefined() else set()
+    assert plan.count() and after == before
+
+
 def test_topic_source_keeps_raw_rows(spark, archive_dir):
     got = topic_source_query(spark, archive_dir)
     expected = read_archive(spark, f"{archive_dir}/topic_records.parquet").where(
